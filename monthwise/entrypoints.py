@@ -315,3 +315,54 @@ def dropped_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     stored, _ = quarantine_dropped_rows(spark, _trx(spark, sf_dir), fresh_location(spark, "quarantine"))
     return stored
+
+
+# ---------------------------------------------------------------- streaming
+def _delivery_sources(spark: SparkSession, sf_dir: str):
+    """The transaction files and the late delivery, as landing sources."""
+    from monthwise.streaming.sources import LandingSource, widened_schema
+
+    sources = [LandingSource(sf_dir, "trx.parquet"), LandingSource(sf_dir, "trx_late.parquet")]
+    schema = widened_schema(sources[0].file_schema(spark))
+    return sources, schema
+
+
+def stream_ingest_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage the transaction files and the late delivery as a checkpointed
+    stream (one file per batch); returns the staged rows."""
+    from monthwise.session import fresh_location
+    from monthwise.streaming import jobs
+
+    sources, schema = _delivery_sources(spark, sf_dir)
+    store = _store(spark, "stream_ingest")
+    query = jobs.stream_ingest(spark, sources, schema, store, fresh_location(spark, "checkpoint"), files_per_batch=1)
+    query.awaitTermination()
+    return jobs.read_stream_stage(spark, store, schema)
+
+
+def stream_refresh_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stream the transaction files, then the late delivery, refreshing the
+    feature days each batch changes; returns the stored features."""
+    from monthwise.session import fresh_location
+    from monthwise.streaming import jobs
+
+    sources, schema = _delivery_sources(spark, sf_dir)
+    store = _store(spark, "stream_refresh")
+    query = jobs.stream_refresh_features(
+        spark, sources, schema, store, fresh_location(spark, "checkpoint"), files_per_batch=1
+    )
+    query.awaitTermination()
+    return store.features(spark).read(DAILY_CALENDAR_START, DAILY_CALENDAR_END)
+
+
+def stream_daily_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running row count per transaction day over the transaction files and
+    the late delivery, kept by a checkpointed stream; returns the counts."""
+    from monthwise.session import fresh_location
+    from monthwise.streaming import jobs
+
+    sources, schema = _delivery_sources(spark, sf_dir)
+    path = fresh_location(spark, "coverage")
+    query = jobs.stream_daily_coverage(spark, sources, schema, path, fresh_location(spark, "checkpoint"), files_per_batch=1)
+    query.awaitTermination()
+    return spark.read.parquet(path)
