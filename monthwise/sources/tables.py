@@ -175,7 +175,14 @@ class DayTable:
         balanced = observed.hint("rebalance", self.day_col)
         with session_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             balanced.write.insertInto(self.name, overwrite=overwrite)
-        metrics = observation.get
+        try:
+            metrics = observation.get
+        except Exception:
+            # Spark drops the observation when it proves the input empty and
+            # skips execution; confirm that (cheap then) instead of guessing.
+            if not frame.isEmpty():
+                raise
+            return 0, []
         return int(metrics.get("row_count", 0) or 0), sorted(metrics.get("days") or [])
 
     def _empty_day(self, day: dt.date) -> None:
