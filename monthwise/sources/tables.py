@@ -59,7 +59,7 @@ class DayTable:
     """A Parquet table at ``path`` partitioned by the DATE column ``day_col``.
 
     ``schema`` lists the columns in their logical order, including
-    ``day_col``; reads give them back in that order. ``order_columns`` is the
+    ``day_col``; reads give them back in that order. ``storage_order`` is the
     storage order Spark uses (partition column last).
     """
 
@@ -213,6 +213,10 @@ class DayTable:
             self._empty_day(day)
         return RunMetrics(first.isoformat(), last.isoformat(), count, self.name, tuple(written), tuple(stale))
 
+    def delete_range(self, start, end) -> RunMetrics:
+        """Remove every row dated in ``[start, end]``; other days stay."""
+        return self.replace_range(self.read().limit(0), start, end)
+
     def replace_day_set(self, frame: DataFrame, days: Sequence[dt.date]) -> RunMetrics:
         """Make each listed day hold exactly ``frame``'s rows of that day.
 
