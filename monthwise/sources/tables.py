@@ -136,6 +136,8 @@ class DayTable:
     def read(self, start=None, end=None) -> DataFrame:
         """The table's rows in logical column order; a range prunes partitions."""
         self.ensure()
+        # Another session (e.g. a streaming micro-batch) may have written since.
+        self.spark.catalog.refreshTable(self.name)
         df = self.spark.table(self.name)
         if start is not None or end is not None:
             first, last = check_range(start, end)
@@ -173,8 +175,12 @@ class DayTable:
         )
         # Spread large days over several writers; small days share one.
         balanced = observed.hint("rebalance", self.day_col)
-        with session_conf(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        # The overwrite mode must be set on the session that runs the write
+        # (a streaming micro-batch runs in its own session); a static
+        # overwrite would drop every other partition of the table.
+        with session_conf(frame.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             balanced.write.insertInto(self.name, overwrite=overwrite)
+        self.spark.catalog.refreshTable(self.name)
         try:
             metrics = observation.get
         except Exception:

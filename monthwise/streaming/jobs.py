@@ -73,7 +73,7 @@ def _stage_batch(batch: DataFrame, batch_id: int, stage: DayTable, time_col: str
 
 def _quarantine_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, time_col: str) -> None:
     undated = batch.where(F.col(time_col).isNull()).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with session_conf(batch.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         undated.write.mode("overwrite").partitionBy(BATCH).parquet(path)
 
 
