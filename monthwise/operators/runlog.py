@@ -111,18 +111,18 @@ def stale_feature_days(
     )
 
 
-def contiguous_ranges(days: DataFrame, day_col: str = "day") -> DataFrame:
-    """Collapse a set of days into maximal runs of consecutive days.
+def contiguous_ranges(days) -> list[tuple]:
+    """Collapse a set of calendar days into maximal runs of consecutive days.
 
-    Gaps-and-islands: a day minus its rank is constant along a run. The
-    window is global but the input is a set of calendar days (bounded by
-    the calendar length).
+    Takes the days as a Python collection: callers hold at most one entry
+    per calendar day, so this never sees rows.
     """
-    from pyspark.sql import Window
-
-    ranked = days.select(day_col).distinct().withColumn(
-        "_island", F.date_sub(F.col(day_col), F.row_number().over(Window.orderBy(day_col)))
-    )
-    return ranked.groupBy("_island").agg(
-        F.min(day_col).alias("range_start"), F.max(day_col).alias("range_end")
-    ).drop("_island")
+    import datetime as dt
+
+    ranges: list[tuple] = []
+    for day in sorted(set(days)):
+        if ranges and day - ranges[-1][1] == dt.timedelta(days=1):
+            ranges[-1] = (ranges[-1][0], day)
+        else:
+            ranges.append((day, day))
+    return ranges

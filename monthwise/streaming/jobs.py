@@ -71,7 +71,7 @@ def _stage_batch(batch: DataFrame, batch_id: int, stage: DayTable, time_col: str
     return stage.replace_days(dated.withColumn(BATCH, F.lit(batch_id).cast("long")))
 
 
-def _quarantine_batch(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, time_col: str) -> None:
+def _quarantine_batch(batch: DataFrame, batch_id: int, path: str, time_col: str) -> None:
     undated = batch.where(F.col(time_col).isNull()).withColumn(BATCH, F.lit(batch_id).cast("long"))
     with session_conf(batch.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         undated.write.mode("overwrite").partitionBy(BATCH).parquet(path)
@@ -95,7 +95,7 @@ def stream_ingest(
         batch.persist()
         try:
             _stage_batch(batch, batch_id, stage, time_col)
-            _quarantine_batch(spark, batch, batch_id, quarantine, time_col)
+            _quarantine_batch(batch, batch_id, quarantine, time_col)
         finally:
             batch.unpersist()
 
