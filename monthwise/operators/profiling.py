@@ -175,14 +175,30 @@ def duplicate_rows_report(df: DataFrame, columns: Sequence[str] | None = None, t
 
     Rows are identical when equal in every listed column, nulls equal. Only
     days with at least one repeat are reported; undated rows form a null day.
+
+    Two passes keep the shuffle narrow: the first counts rows per 64-bit row
+    hash and day (12 bytes a row cross the network, not whole rows); only
+    rows whose hash occurs more than once that day are then grouped exactly
+    on all columns, so hash collisions never count as repeats. The candidate
+    set is small when duplicates are rare, and adaptive execution then
+    broadcasts it.
     """
     cols = list(columns or df.columns)
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_day = groups.groupBy(event_day(time_col).alias("day")).agg(
-        F.sum("_copies").cast("long").alias("rows"),
-        F.sum(F.col("_copies") - 1).cast("long").alias("repeats"),
+    rows = df.select(*cols).withColumn("_h", F.xxhash64(*cols)).withColumn("_day", event_day(time_col))
+    per_hash = rows.groupBy("_h", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    per_day = per_hash.groupBy("_day").agg(F.sum("_n").cast("long").alias("rows"))
+    candidates = per_hash.where(F.col("_n") > 1).select(F.col("_h").alias("_ch"), F.col("_day").alias("_cday"))
+    suspects = rows.join(
+        candidates, (rows["_h"] == candidates["_ch"]) & rows["_day"].eqNullSafe(candidates["_cday"]), "left_semi"
+    )
+    groups = suspects.groupBy(*cols, "_day").agg(F.count(F.lit(1)).alias("_copies"))
+    repeats = (
+        groups.where(F.col("_copies") > 1)
+        .groupBy(F.col("_day").alias("_rday"))
+        .agg(F.sum(F.col("_copies") - 1).cast("long").alias("repeats"))
     )
-    return per_day.where(F.col("repeats") > 0)
+    joined = per_day.join(repeats, per_day["_day"].eqNullSafe(repeats["_rday"]))
+    return joined.select(F.col("_day").alias("day"), "rows", "repeats")
 
 
 def dropped_rows(
