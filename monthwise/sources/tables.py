@@ -136,8 +136,6 @@ class DayTable:
     def read(self, start=None, end=None) -> DataFrame:
         """The table's rows in logical column order; a range prunes partitions."""
         self.ensure()
-        # Another session (e.g. a streaming micro-batch) may have written since.
-        self.spark.catalog.refreshTable(self.name)
         df = self.spark.table(self.name)
         if start is not None or end is not None:
             first, last = check_range(start, end)
@@ -180,7 +178,9 @@ class DayTable:
         # overwrite would drop every other partition of the table.
         with session_conf(frame.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             balanced.write.insertInto(self.name, overwrite=overwrite)
-        self.spark.catalog.refreshTable(self.name)
+        if frame.sparkSession is not self.spark:
+            # Written from another session: drop this session's cached listing.
+            self.spark.catalog.refreshTable(self.name)
         try:
             metrics = observation.get
         except Exception:
