@@ -3,8 +3,8 @@
 * ``dense_daily_features``: one row per key and calendar day whose frame is
   non-empty, quiet days included. Each key-day partial is fanned out to the
   (at most 31) days whose frame contains it, then summed per key and day.
-  The output is inherently up to 31 times the partials, so this is the
-  cheapest shape: one narrow expansion, one partially aggregated shuffle.
+  Partials are shuffled by key once; the fan-out and the sums then stay in
+  their partitions, so the up-to-31-fold expansion never crosses the network.
 * ``features_as_of``: one day's frame per key; a filter and one aggregate.
 * ``month_end_features``: the frames of the month ends of a calendar. A row
   can only fall in the frame of its own month's end or the next one.
@@ -56,7 +56,10 @@ def dense_daily_features(
     """One feature row per key and day of ``[start, end]`` with a non-empty frame."""
     first, last = check_range(start, end)
     rows = rows.where(F.col(day_col).between(F.lit(lookback_start(first)), F.lit(last)))
-    partials = daily_partials(rows, keys, day_col)
+    # Partials are hash-partitioned by key, so the fan-out below and the sum
+    # per key and day run without another shuffle (a key's partition holds at
+    # most one partial per active day, however busy the key is).
+    partials = daily_partials(rows, keys, day_col).repartition(*keys)
     fanned = partials.withColumn(
         "_day", F.explode(F.sequence(F.col(day_col), F.date_add(F.col(day_col), LOOKBACK_DAYS)))
     ).where(
