@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns.
+"""Expected-result SQL (DuckDB dialect) stating what each report returns.
 
 Each file is named after the report it describes and runs over the landing
 tables registered as views ``trx``, ``trx_late``, ``geo``, ``dialog`` and
@@ -12,12 +12,12 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Names of the reports that have reference SQL."""
+    """Names of the reports that have expected-result SQL."""
     return sorted(
         p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
     )
 
 
 def load(name: str) -> str:
-    """The reference SQL of one report."""
+    """The expected-result SQL of one report."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

@@ -17,7 +17,7 @@ ABS_TOL = 1e-6
 
 
 def duckdb_rows(sql: str, sf_dir: str) -> pd.DataFrame:
-    """Run reference SQL over the landing tables of ``sf_dir`` registered as views."""
+    """Run expected-result SQL over the landing tables of ``sf_dir`` registered as views."""
     con = duckdb.connect()
     for table in LANDING_TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf_dir}/{table}.parquet')")
