@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from monthwise.functions.dates import (
     check_range,
     event_day,
-    format_date,
     lookback_start,
 )
 from monthwise.functions.transactions import CLIENT, EVENT_TIME, EVENT_TYPE, normalize_transactions
@@ -266,7 +265,6 @@ __all__ = [
     "STAGING_ASSET",
     "default_bounds",
     "describe",
-    "format_date",
     "ingest",
     "materialize_features",
     "run_backfill",
