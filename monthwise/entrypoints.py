@@ -319,12 +319,21 @@ def dropped_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 def _delivery_sources(spark: SparkSession, sf_dir: str):
-    """The transaction files and the late delivery, as landing sources."""
+    """The transaction files and the late delivery as one landing source.
+
+    Both match ``trx*.parquet``; Parquet columns are read by name, so one
+    schema (amount widened to DOUBLE, ``delivered_at`` null where absent)
+    covers both. With one file per batch each file is its own micro-batch,
+    taken in arrival (modification time) order; the results do not depend
+    on that order.
+    """
+    from pyspark.sql import types as T
+
     from monthwise.streaming.sources import LandingSource, widened_schema
 
-    sources = [LandingSource(sf_dir, "trx.parquet"), LandingSource(sf_dir, "trx_late.parquet")]
-    schema = widened_schema(sources[0].file_schema(spark))
-    return sources, schema
+    schema = widened_schema(LandingSource(sf_dir, "trx.parquet").file_schema(spark))
+    file_schema = T.StructType(list(schema.fields) + [T.StructField("delivered_at", T.TimestampNTZType())])
+    return [LandingSource(sf_dir, "trx*.parquet", file_schema)], schema
 
 
 def stream_ingest_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -341,8 +350,8 @@ def stream_ingest_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_refresh_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the transaction files, then the late delivery, refreshing the
-    feature days each batch changes; returns the stored features."""
+    """Stream the transaction file and the late delivery, one batch each,
+    refreshing the feature days each batch changes; returns the features."""
     from monthwise.session import fresh_location
     from monthwise.streaming import jobs
 
