@@ -127,3 +127,36 @@ def test_late_file_rewrites_affected_days(spark, scratch, landing):
     assert len(feb28) == 3 and {r.sum_amount for r in feb28} == {158.0}
     assert {r.sum_amount for r in rows if r.event_time == dt.date(2021, 3, 1)} == {184.0}
     assert {r.sum_amount for r in rows if r.event_time == dt.date(2021, 3, 31)} == {96.0}
+
+
+def test_resume_rewrites_partial_days(spark, scratch, landing):
+    source = read_dataset(spark, landing)
+    whole = pipeline.FeatureStore(f"{scratch}/whole")
+    pipeline.run_backfill(spark, source, whole, "2020-01-01", "2021-12-31")
+    # A made-up crash: staging stopped inside 2021-02-28 (one of its two rows),
+    # features stop before 2021-02-28 and hold a wrong row for 2021-03-01.
+    store = pipeline.FeatureStore(f"{scratch}/store")
+    pipeline.ingest(spark, source, store, "2020-01-01", "2021-02-27")
+    staging = store.staging(spark, source)
+    staging.append(pipeline.staged_frame(source).where(F.col("id") == 4))
+    pipeline.materialize_features(spark, store, "2020-01-01", "2021-02-27")
+    features = store.features(spark)
+    features.append(
+        spark.createDataFrame(
+            [("a", dt.date(2021, 3, 1), 1.0, 1.0, 1)],
+            "client_id string, event_time date, avg_amount double, sum_amount double, txn_count long",
+        )
+    )
+    done = recovery.resume_backfill(spark, source, store, "2020-01-01", "2021-12-31")
+    assert dt.date(2021, 2, 28) in done["restaged"]
+    assert dt.date(2021, 3, 1) in done["recomputed"]
+    assert _features(store, spark) == _features(whole, spark)
+
+
+def test_quarantine_counts_reasons(spark, scratch, landing):
+    from monthwise.plans.quality import quarantine_dropped_rows
+
+    source = read_dataset(spark, landing)
+    stored, counts = quarantine_dropped_rows(spark, source, f"{scratch}/quarantine", "2021-01-01", "2021-12-31")
+    assert counts == {"null_event_time": 1, "outside_calendar": 3}
+    assert stored.count() == 4 and "reason" in stored.columns
