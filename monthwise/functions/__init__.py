@@ -1,0 +1 @@
+"""Column-level building blocks: calendar arithmetic and row preparation."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame computations: features, aggregates and reports."""

@@ -1,0 +1 @@
+"""Jobs that combine operators with table writes: staging, features, recovery."""

@@ -1,0 +1 @@
+"""Reading landing datasets and reading or writing day-partitioned tables."""

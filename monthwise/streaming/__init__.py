@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming forms of staging, refresh and coverage."""
