@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,9 +106,12 @@ class FeatureStore:
         return self.path("runs")
 
     def read_run_log(self, spark: SparkSession) -> DataFrame:
+        """The store's run records; empty before the first run wrote one."""
         try:
             return spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path())
-        except Exception:
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" not in str(error):
+                raise
             return spark.createDataFrame([], RUN_LOG_SCHEMA)
 
     def record_run(self, spark: SparkSession, asset: str, metrics: RunMetrics, started: dt.datetime) -> None:
