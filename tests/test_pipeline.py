@@ -160,3 +160,15 @@ def test_quarantine_counts_reasons(spark, scratch, landing):
     stored, counts = quarantine_dropped_rows(spark, source, f"{scratch}/quarantine", "2021-01-01", "2021-12-31")
     assert counts == {"null_event_time": 1, "outside_calendar": 3}
     assert stored.count() == 4 and "reason" in stored.columns
+
+
+def test_command_line_backfill(spark, scratch, landing, capsys):
+    import json
+
+    from monthwise.__main__ import main
+
+    assert main(["backfill", "--landing", landing, "--store", f"{scratch}/cli"]) == 0
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert [r["row_count"] for r in report] == [len(GOLDEN), len(GOLDEN)]
+    store = pipeline.FeatureStore(f"{scratch}/cli")
+    assert store.features(spark).read().count() == len(GOLDEN)
