@@ -30,7 +30,9 @@ from monthwise.llm.words import chunks
 #: How texts split into pieces; each is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose pieces are encoded together.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
+#: Texts whose ids or bytes are put together in one step.
+_ROWS = 250
 #: Texts of more characters are split piece by piece instead of into one list.
 _LONG = 1 << 22
 _NEVER = np.iinfo(np.int32).max
@@ -84,7 +86,7 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarr
     bound = np.append(0, np.cumsum([len(p) for p in pieces], dtype=np.int64))
     n = len(data)
     token = np.append(vocabulary.byte[data], -1).astype(np.int32)
-    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
     last = np.zeros(n + 1, bool)  # no pair reaches beyond its piece
     last[bound[1:] - 1] = True
     last[n] = True
@@ -141,18 +143,20 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarr
     return token[:-1][kept], np.append(0, np.cumsum(kept))[bound]
 
 
-def _encoded(texts: list[str | None], vocabulary: Vocabulary, split: regex.Pattern) -> pa.Array:
+def _encoded(texts: list[str | None], vocabulary: Vocabulary, split: regex.Pattern) -> Iterator[pa.Array]:
+    """The texts' ids, for _ROWS texts at a time."""
     numbers: dict[str, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     number = numbers.__getitem__
     rows = [np.fromiter(map(number, split.findall(t) if len(t) < _LONG else (m[0] for m in split.finditer(t))), np.int32) if t else np.zeros(0, np.int32) for t in texts]
     pieces = [piece.encode() for piece in numbers]
-    del numbers, number
+    del numbers, number, texts
     ids, bound = encode_pieces(pieces, vocabulary)
-    picked = np.concatenate([*rows, np.zeros(0, np.int32)])
-    counts = np.append(0, np.cumsum([len(r) for r in rows]))
-    tokens, ends = gather(bound, ids, picked)
-    return pa.ListArray.from_arrays(pa.array(np.append(0, ends)[counts].astype(np.int32)), pa.array(tokens))
+    for at in range(0, len(rows), _ROWS):
+        some = rows[at : at + _ROWS]
+        tokens, ends = gather(bound, ids, np.concatenate(some))
+        counts = np.append(0, np.cumsum([len(r) for r in some]))
+        yield pa.ListArray.from_arrays(pa.array(np.append(0, ends)[counts].astype(np.int32)), pa.array(tokens))
 
 
 def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
@@ -168,8 +172,10 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern)
         for chunk in chunks(batches, "text", CHUNK_BYTES):
-            ids = _encoded(chunk["text"].to_pylist(), _vocabulary(lines), split)
-            yield from chunk.append_column("token_ids", ids).to_batches(max_chunksize=1000)
+            at = 0
+            for ids in _encoded(chunk["text"].to_pylist(), _vocabulary(lines), split):
+                yield from chunk.slice(at, len(ids)).append_column("token_ids", pa.chunked_array([ids])).combine_chunks().to_batches()
+                at += len(ids)
 
     docs = docs.drop("token_ids")
     return docs.mapInArrow(task, T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
@@ -185,7 +191,7 @@ def decode(docs: DataFrame, ranks: str) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(lines)
-        for batch in batches:
+        for batch in (batch.slice(at, _ROWS) for batch in batches for at in range(0, len(batch), _ROWS)):
             ids = pa.compute.fill_null(batch["token_ids"], pa.scalar([], batch["token_ids"].type))
             data, ends = gather(vocabulary.bound, vocabulary.bytes, ids.flatten().to_numpy())
             counts = np.append(0, np.cumsum(pa.compute.list_value_length(ids).to_numpy()))
