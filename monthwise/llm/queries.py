@@ -9,21 +9,36 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.byte_bpe import decode, encode
 from monthwise.llm.hilbert_shards import hilbert_shards
 from monthwise.llm.jaccard_join import near_duplicates
+from monthwise.llm.personal_data import KINDS, find_personal_data, train
+from monthwise.llm.quality_classifier import fit_scorer, score_quality
 from monthwise.llm.quality_rules import RULES, passes, with_measures
 from monthwise.llm.source_mix import mix_sources
 from monthwise.llm.substring_dedup import remove_repeated_passages
+from monthwise.llm.top_k import quantised, top_k
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors of highest inner product for every 50th one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", quantised(F.col("embedding")).alias("vector"))
+    return top_k(vectors, k=5, every=50)
+
+
+def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's learnt quality score, and whether it is good enough to keep."""
+    docs = _table(spark, folder, "documents")
+    return score_quality(docs, fit_scorer(docs)).withColumn("kept", F.col("quality") >= 0.5)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's near-duplicate group, under the group's smallest id."""
     return near_duplicates(_table(spark, folder, "documents"))
@@ -54,6 +69,19 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data; counts and digest are of what the patterns find."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform("pattern_spans", lambda s: s["kind"])
+    counts = (F.size(F.array_remove(F.array_append(kinds, kind), kind)) for kind in KINDS)
+    counts = ((F.size("pattern_spans") - others).cast("long").alias(f"n_{kind}") for kind, others in zip(KINDS, counts))
+    return find_personal_data(docs, train(docs)).select("doc_id", *counts, F.sha2(listed("pattern_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and whether the rules keep it."""
     m = with_measures(_table(spark, folder, "documents").select("doc_id", "text"))
