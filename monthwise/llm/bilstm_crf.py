@@ -78,12 +78,12 @@ class Tagger:
             keep[0].append(both)
         return both @ self.weights["out"] + self.weights["bias"]
 
-    def fit(self, windows: np.ndarray, labels: np.ndarray, epochs: int = 8, batch: int = 128, rate: float = 0.02, seed: int = 0) -> None:
-        """Raise the likelihood of the labels by Adam's gradient steps."""
+    def fit(self, windows: np.ndarray, labels: np.ndarray, steps: int = 200, batch: int = 128, rate: float = 0.02, seed: int = 0) -> None:
+        """Raise the likelihood of the labels by Adam's gradient steps, over as many rounds of the windows as these take."""
         random = np.random.default_rng(seed)
         mean, spread = ({k: np.zeros_like(w) for k, w in self.weights.items()} for _ in range(2))
         step = 0
-        for _ in range(epochs):
+        while step < steps:
             order = random.permutation(len(windows))
             for at in range(0, len(order), batch):
                 picked = order[at : at + batch]
