@@ -17,6 +17,7 @@ from monthwise.llm.chat_format import conversation_digests, format_conversations
 from monthwise.llm.personal_data import WINDOW, _examples, find_personal_data, masked_text, pattern_spans, train
 from monthwise.llm.quality_classifier import fit_scorer, score_quality
 from monthwise.llm.quality_rules import keep_good, with_measures
+from tests.conftest import data_dir
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -78,8 +79,8 @@ def test_patterns_find_valid_data_only():
     assert [k for *_, k in pattern_spans(PRIVATE[4])] == [0, 1]
 
 
-def test_tagger_learns_spans_and_masks(spark, medium_dir, nothing):
-    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+def test_tagger_learns_spans_and_masks(spark, nothing):
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet")
     tagger = train(docs.where("doc_id % 2 = 0"))
     held_out = docs.where("doc_id % 2 = 1").select("text").mapInArrow(_examples, "window binary, labels binary").collect()
     windows, labels = (np.frombuffer(b"".join(r[i] for r in held_out), np.uint8).reshape(-1, WINDOW) for i in (0, 1))
