@@ -18,12 +18,13 @@ with ``spark-submit``. Each run prints its run metrics as one JSON line.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import sys
 
 from pyspark.sql import SparkSession
 
-from monthwise.functions.dates import DAILY_CALENDAR_END, DAILY_CALENDAR_START, parse_date
+from monthwise.functions.dates import parse_date
 from monthwise.plans import pipeline, recovery
 from monthwise.sources.landing import read_dataset
 
@@ -58,9 +59,9 @@ def main(argv: list[str] | None = None) -> int:
         if not args.runs:
             raise SystemExit("catch-up mode needs --runs")
         runs = spark.read.parquet(args.runs)
-        as_of = args.as_of or parse_date("2023-01-01")
+        first, last = pipeline.default_bounds(source) or (dt.date.today(),) * 2
         missing, metrics = recovery.catch_up_missing_days(
-            spark, source, runs, store, as_of, args.start or DAILY_CALENDAR_START, args.end or DAILY_CALENDAR_END
+            spark, source, runs, store, args.as_of or dt.date.today(), args.start or first, args.end or last
         )
         report = [{"days_filled": len(missing), **pipeline.describe(metrics)}]
     print(json.dumps(report))

@@ -51,6 +51,7 @@ TRX_COLUMNS = (
 
 # Day for which a serving snapshot is taken by default: the calendar's last.
 DEFAULT_AS_OF = DAILY_CALENDAR_END
+CALENDAR = (DAILY_CALENDAR_START, DAILY_CALENDAR_END)
 # Catch-up looks for days strictly before this date by default.
 DEFAULT_CATCH_UP_AS_OF = dt.date(2023, 1, 1)
 
@@ -283,7 +284,7 @@ def catch_up_missing_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fill the calendar days the run log shows without a successful feature
     run; returns the features stored for those days."""
     source, store = _staged_calendar(spark, sf_dir, "catch_up_missing_days")
-    missing, _ = recovery.catch_up_missing_days(spark, source, _runs(spark, sf_dir), store, DEFAULT_CATCH_UP_AS_OF)
+    missing, _ = recovery.catch_up_missing_days(spark, source, _runs(spark, sf_dir), store, DEFAULT_CATCH_UP_AS_OF, *CALENDAR)
     return store.features(spark).read().where(F.col(EVENT_TIME).isin(missing))
 
 
@@ -292,13 +293,42 @@ def late_file_recompute(spark: SparkSession, sf_dir: str) -> DataFrame:
     feature days it changes; returns the rewritten days' features."""
     _, store = _staged_calendar(spark, sf_dir, "late_file_recompute")
     pipeline.materialize_features(spark, store, DAILY_CALENDAR_START, DAILY_CALENDAR_END)
-    affected, _ = recovery.late_file_recompute(spark, read_landing(spark, sf_dir, "trx_late"), store)
+    affected, _ = recovery.late_file_recompute(spark, read_landing(spark, sf_dir, "trx_late"), store, *CALENDAR, delivery="late")
     return store.features(spark).read().where(F.col(EVENT_TIME).isin(affected))
 
 
+def late_delivery_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run records that applying a late delivery to a complete store adds."""
+    _, store = _staged_calendar(spark, sf_dir, "late_delivery_run_log")
+    pipeline.materialize_features(spark, store, *CALENDAR)
+    earlier = {row["run_id"] for row in store.read_run_log(spark).select("run_id").collect()}
+    recovery.late_file_recompute(spark, read_landing(spark, sf_dir, "trx_late"), store, *CALENDAR, delivery="late")
+    added = store.read_run_log(spark).where(~F.col("run_id").isin(earlier))
+    return added.select("asset", "partition_start", "partition_end", "status", "row_count")
+
+
+def apply_late_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply each delivery year's late rows in turn to a store with both
+    feature tables; returns the per-type features."""
+    _, store = _staged_calendar(spark, sf_dir, "apply_late_deliveries")
+    for by_type in (False, True):
+        pipeline.materialize_features(spark, store, *CALENDAR, by_type=by_type)
+    late_rows = read_landing(spark, sf_dir, "trx_late")
+    year = F.year("delivered_at")
+    for row in late_rows.select(year.alias("year")).distinct().orderBy("year").collect():
+        recovery.late_file_recompute(spark, late_rows.where(year == row["year"]), store, *CALENDAR, delivery=str(row["year"]))
+    return store.features_by_type(spark).read(*CALENDAR)
+
+
+def feature_drift_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quantiles over clients of each trailing-month feature, per month end."""
+    features = dense.month_end_features(_rows(spark, sf_dir), *CALENDAR)
+    return profiling.feature_distribution(features.withColumn("month", F.trunc("month_end", "month")), "month", rolling.FEATURE_COLUMNS)
+
+
 def dropped_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the transactions calendar jobs never stage; return them."""
-    stored, _ = quarantine_dropped_rows(spark, _trx(spark, sf_dir), fresh_location(spark, "quarantine"))
+    stored, _ = quarantine_dropped_rows(spark, _trx(spark, sf_dir), fresh_location(spark, "quarantine"), *CALENDAR)
     return stored
 
 
@@ -306,34 +336,33 @@ def dropped_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _delivery_sources(spark: SparkSession, sf_dir: str):
     """The transaction files and the late delivery as one landing source.
 
-    Both match ``trx*.parquet``; Parquet columns are read by name, so one
-    schema (amount widened to DOUBLE, ``delivered_at`` null where absent)
-    covers both. With one file per batch each file is its own micro-batch,
-    taken in arrival (modification time) order; the results do not depend
-    on that order.
+    Both match ``trx*.parquet``, be they files or folders of part files.
+    Parquet columns are read by name, so one schema (amount widened to
+    DOUBLE, ``delivered_at`` null where absent) covers both. A batch takes all
+    that has arrived.
     """
-    schema = widened_schema(LandingSource(sf_dir, "trx.parquet").file_schema(spark))
+    schema = widened_schema(LandingSource(f"{sf_dir}/trx.parquet").file_schema(spark))
     file_schema = T.StructType(list(schema.fields) + [T.StructField("delivered_at", T.TimestampNTZType())])
-    return [LandingSource(sf_dir, "trx*.parquet", file_schema)], schema
+    return [LandingSource(f"{sf_dir}/trx*.parquet", file_schema)], schema
 
 
 def stream_ingest_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage the transaction files and the late delivery as a checkpointed
-    stream (one file per batch); returns the staged rows."""
+    stream; returns the staged rows."""
     sources, schema = _delivery_sources(spark, sf_dir)
     store = _store(spark, "stream_ingest")
-    query = jobs.stream_ingest(spark, sources, schema, store, fresh_location(spark, "checkpoint"), files_per_batch=1)
+    query = jobs.stream_ingest(spark, sources, schema, store, fresh_location(spark, "checkpoint"))
     query.awaitTermination()
     return jobs.read_stream_stage(spark, store, schema)
 
 
 def stream_refresh_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stream the transaction file and the late delivery, one batch each,
+    """Stream the transaction file and the late delivery,
     refreshing the feature days each batch changes; returns the features."""
     sources, schema = _delivery_sources(spark, sf_dir)
     store = _store(spark, "stream_refresh")
     query = jobs.stream_refresh_features(
-        spark, sources, schema, store, fresh_location(spark, "checkpoint"), files_per_batch=1
+        spark, sources, schema, store, fresh_location(spark, "checkpoint"), *CALENDAR
     )
     query.awaitTermination()
     return store.features(spark).read(DAILY_CALENDAR_START, DAILY_CALENDAR_END)
@@ -344,6 +373,6 @@ def stream_daily_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     the late delivery, kept by a checkpointed stream; returns the counts."""
     sources, schema = _delivery_sources(spark, sf_dir)
     path = fresh_location(spark, "coverage")
-    query = jobs.stream_daily_coverage(spark, sources, schema, path, fresh_location(spark, "checkpoint"), files_per_batch=1)
+    query = jobs.stream_daily_coverage(spark, sources, schema, path, fresh_location(spark, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(path)

@@ -43,10 +43,6 @@ def check_range(start, end) -> tuple[dt.date, dt.date]:
     return first, last
 
 
-def format_date(value: dt.date) -> str:
-    return value.strftime(DATE_FORMAT)
-
-
 def lookback_start(start, days: int = LOOKBACK_DAYS) -> dt.date:
     """First day of input needed to compute whole frames from ``start`` on."""
     return parse_date(start) - dt.timedelta(days=days)

@@ -54,8 +54,3 @@ def trim_to_range(df: DataFrame, start, end, day_col: str = EVENT_TIME) -> DataF
     """Drop the lookback days once frames are computed."""
     first, last = check_range(start, end)
     return df.where(F.col(day_col).between(F.lit(first), F.lit(last)))
-
-
-def sort_by_event_time(df: DataFrame, day_col: str = EVENT_TIME) -> DataFrame:
-    """Rows in ascending date order, for ordered output (windows sort for themselves)."""
-    return df.orderBy(F.col(day_col).asc_nulls_last())

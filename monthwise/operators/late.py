@@ -56,21 +56,12 @@ def redelivered_rows(late: DataFrame, delivered: DataFrame, columns: Sequence[st
     """Late rows equal to at least one delivered row in every listed column,
     nulls comparing equal. Each matching late row is kept once per copy.
 
-    The delivered side is the whole history, so it is never shuffled whole:
-    late rows are first matched on a 64-bit hash of the columns (only hashes
-    of the history cross the network), then the delivered rows sharing a
-    candidate hash are compared on every column. Adaptive execution
-    broadcasts the candidate hashes when they turn out small.
+    One semi-join on all columns, so that no single busy key gathers the rows.
     """
-    late_h = late.withColumn("_h", F.xxhash64(*columns))
-    delivered_h = delivered.select(*columns).withColumn("_h", F.xxhash64(*columns))
-    candidates = late_h.join(delivered_h.select(F.col("_h").alias("_dh")), F.col("_h") == F.col("_dh"), "left_semi")
-    candidate_hashes = candidates.select(F.col("_h").alias("_ch")).distinct()
-    suspects = delivered_h.join(candidate_hashes, F.col("_h") == F.col("_ch"), "left_semi")
-    cond = candidates["_h"] == suspects["_h"]
+    same = F.lit(True)
     for c in columns:
-        cond = cond & candidates[c].eqNullSafe(suspects[c])
-    return candidates.join(suspects, cond, "left_semi").drop("_h")
+        same = same & F.col(f"l.{c}").eqNullSafe(F.col(f"d.{c}"))
+    return late.alias("l").join(delivered.select(*columns).alias("d"), same, "left_semi")
 
 
 def late_overlap(

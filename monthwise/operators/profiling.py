@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import (
@@ -25,7 +25,7 @@ from monthwise.functions.dates import (
 from monthwise.functions.transactions import CLIENT, EVENT_TIME
 
 # Relative standard deviation asked of the distinct-count sketch.
-ACTIVE_CLIENTS_RSD = 0.01
+ACTIVE_CLIENTS_RSD = 0.02
 
 
 def event_time_bounds(df: DataFrame, time_col: str = EVENT_TIME) -> DataFrame:
@@ -170,35 +170,39 @@ def active_clients(
     return rows.groupBy(name).agg(measure.cast("long").alias("active_clients"))
 
 
+def feature_distribution(features: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
+    """Per period and feature, how many values there are and their quantiles.
+
+    A quantile is the smallest value that at least its share of the values do
+    not exceed. Equal values are counted before they are ordered.
+    """
+    values = features.select(period, F.posexplode(F.array(*(F.col(c).cast("double") for c in columns))).alias("_at", "value"))
+    counts = values.groupBy(period, "_at", "value").agg(F.count(F.lit(1)).alias("_n")).withColumn("_n", F.when(F.col("value").isNotNull(), F.col("_n")).otherwise(0))
+    group = Window.partitionBy(period, "_at")
+    ranked = counts.withColumns({"_upto": F.sum("_n").over(group.orderBy(F.col("value").asc_nulls_first())), "_all": F.sum("_n").over(group)})
+    shares = [
+        F.min(F.when(F.col("value").isNotNull() & (100 * F.col("_upto") >= percent * F.col("_all")), F.col("value"))).alias(f"p{percent:02d}")
+        for percent in (5, 25, 50, 75, 95)
+    ]
+    found = ranked.groupBy(period, "_at").agg(F.sum("_n").cast("long").alias("n_clients"), *shares)
+    name = F.get(F.array(*(F.lit(c) for c in columns)), F.col("_at"))
+    return found.select(period, name.alias("feature"), "n_clients", "p05", "p25", "p50", "p75", "p95")
+
+
 def duplicate_rows_report(df: DataFrame, columns: Sequence[str] | None = None, time_col: str = EVENT_TIME) -> DataFrame:
     """Per day, all rows and the rows that repeat an identical earlier row.
 
     Rows are identical when equal in every listed column, nulls equal. Only
     days with at least one repeat are reported; undated rows form a null day.
 
-    Two passes keep the shuffle narrow: the first counts rows per 64-bit row
-    hash and day (12 bytes a row cross the network, not whole rows); only
-    rows whose hash occurs more than once that day are then grouped exactly
-    on all columns, so hash collisions never count as repeats. The candidate
-    set is small when duplicates are rare, and adaptive execution then
-    broadcasts it.
+    One exact grouping on all columns: copies combine before the shuffle.
     """
     cols = list(columns or df.columns)
-    rows = df.select(*cols).withColumn("_h", F.xxhash64(*cols)).withColumn("_day", event_day(time_col))
-    per_hash = rows.groupBy("_h", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    per_day = per_hash.groupBy("_day").agg(F.sum("_n").cast("long").alias("rows"))
-    candidates = per_hash.where(F.col("_n") > 1).select(F.col("_h").alias("_ch"), F.col("_day").alias("_cday"))
-    suspects = rows.join(
-        candidates, (rows["_h"] == candidates["_ch"]) & rows["_day"].eqNullSafe(candidates["_cday"]), "left_semi"
-    )
-    groups = suspects.groupBy(*cols, "_day").agg(F.count(F.lit(1)).alias("_copies"))
-    repeats = (
-        groups.where(F.col("_copies") > 1)
-        .groupBy(F.col("_day").alias("_rday"))
-        .agg(F.sum(F.col("_copies") - 1).cast("long").alias("repeats"))
+    copies = df.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_day = copies.groupBy(event_day(time_col).alias("day")).agg(
+        F.sum("_n").cast("long").alias("rows"), F.sum(F.col("_n") - 1).cast("long").alias("repeats")
     )
-    joined = per_day.join(repeats, per_day["_day"].eqNullSafe(repeats["_rday"]))
-    return joined.select(F.col("_day").alias("day"), "rows", "repeats")
+    return per_day.where("repeats > 0")
 
 
 def dropped_rows(

@@ -38,7 +38,7 @@ N_ROWS = "_n_rows"
 PARTIALS = (SUM, N_AMOUNT, N_TYPED, N_ROWS)
 
 # Rows of output a single expanded chunk may carry.
-ROWS_PER_CHUNK = 64
+ROWS_PER_CHUNK = 16
 
 FEATURE_COLUMNS = ("avg_amount", "sum_amount", "txn_count")
 
@@ -128,44 +128,6 @@ def expand_to_rows(
     ).drop("_chunk", "_chunk_rows", "_repeat", count_col)
 
 
-def rolling_month_features_raw(
-    rows: DataFrame,
-    keys: Sequence[str] = (CLIENT,),
-    start=None,
-    end=None,
-    day_col: str = EVENT_TIME,
-) -> DataFrame:
-    """Per-transaction features from a window over raw rows (one shuffle).
-
-    Rows of one day are peers in a range frame, so each row sees its whole
-    day. Cheaper than the partial form when clients have about one row per
-    active day; a busy client's rows all land in one window partition, so
-    prefer ``rolling_month_features`` when activity is skewed.
-    """
-    if start is not None or end is not None:
-        first, last = check_range(start, end)
-        rows = rows.where(F.col(day_col).between(F.lit(lookback_start(first)), F.lit(last)))
-    spec = Window.partitionBy(*keys).orderBy(F.unix_date(F.col(day_col)))
-    length = frame_length(F.col(day_col))
-    measures = rows.select(
-        *keys,
-        day_col,
-        F.col(AMOUNT).alias(SUM),
-        F.when(F.col(AMOUNT).isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias(N_AMOUNT),
-        F.when(F.col(EVENT_TYPE).isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias(N_TYPED),
-    )
-    totals = measures.select(
-        *keys,
-        day_col,
-        _pick_frame(SUM, spec, length).alias(SUM),
-        _pick_frame(N_AMOUNT, spec, length).alias(N_AMOUNT),
-        _pick_frame(N_TYPED, spec, length).alias(N_TYPED),
-    )
-    if start is not None or end is not None:
-        totals = totals.where(F.col(day_col).between(F.lit(first), F.lit(last)))
-    return finish_features(totals).select(*keys, day_col, *FEATURE_COLUMNS)
-
-
 def rolling_month_features(
     rows: DataFrame,
     keys: Sequence[str] = (CLIENT,),

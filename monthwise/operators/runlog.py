@@ -32,9 +32,10 @@ STAGING_ASSET = "trx"
 def covered_days(runs: DataFrame, start=DAILY_CALENDAR_START, end=DAILY_CALENDAR_END) -> DataFrame:
     """One row per successful run and calendar day it covers."""
     first, last = check_range(start, end)
-    run_start = F.greatest(F.try_to_date(F.col("partition_start"), "yyyy-MM-dd"), F.lit(first))
-    run_end = F.least(F.try_to_date(F.col("partition_end"), "yyyy-MM-dd"), F.lit(last))
-    ok = runs.where(F.col("status") == F.lit(SUCCESS))
+    own_start, own_end = (F.try_to_date(F.col(c), "yyyy-MM-dd") for c in ("partition_start", "partition_end"))
+    run_start, run_end = F.greatest(own_start, F.lit(first)), F.least(own_end, F.lit(last))
+    # A run whose dates can't be read covers no day.
+    ok = runs.where((F.col("status") == F.lit(SUCCESS)) & own_start.isNotNull() & own_end.isNotNull())
     spans = ok.select(
         "run_id",
         "asset",

@@ -18,10 +18,10 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthwise.functions.dates import (
@@ -29,7 +29,7 @@ from monthwise.functions.dates import (
     event_day,
     lookback_start,
 )
-from monthwise.functions.transactions import CLIENT, EVENT_TIME, EVENT_TYPE, normalize_transactions
+from monthwise.functions.transactions import CLIENT, EVENT_TIME, EVENT_TYPE, filter_date_range, normalize_transactions
 from monthwise.operators.profiling import event_time_bounds
 from monthwise.operators.rolling import FEATURE_COLUMNS, rolling_month_features
 from monthwise.sources.tables import DayTable, RunMetrics
@@ -37,6 +37,10 @@ from monthwise.sources.tables import DayTable, RunMetrics
 STAGE_DAY = "event_date"
 STAGING_ASSET = "trx"
 FEATURE_ASSET = "fetch_daily_data"
+BY_TYPE_ASSET = f"{FEATURE_ASSET}_by_type"
+# Tables that hold staged transactions, and what splits their days further:
+# the main load, late deliveries by label, and streamed files by batch.
+STAGES = {"trx": (), "deliveries": ("delivery",), "trx_stream": ("batch_id",)}
 
 FEATURE_SCHEMA = T.StructType(
     [
@@ -91,16 +95,30 @@ class FeatureStore:
     def staging(self, spark: SparkSession, like: DataFrame | None = None, dataset: str = "trx") -> DayTable:
         """A dataset's staging table, created with the source's schema if absent.
 
-        Without ``like`` the table must already exist; its schema is read
-        from the catalog or from its files.
+        Without ``like`` the table must already exist.
         """
         path = self.path(dataset)
         if like is not None:
             return DayTable.like(spark, path, like, STAGE_DAY)
-        probe = DayTable(spark, path, T.StructType([]), STAGE_DAY)
-        if spark.catalog.tableExists(probe.name):
-            return DayTable(spark, path, spark.table(probe.name).schema, STAGE_DAY)
-        return DayTable(spark, path, spark.read.parquet(path).schema, STAGE_DAY).ensure()
+        found = DayTable.existing(spark, path, STAGE_DAY)
+        if found is None:
+            raise ValueError(f"nothing is staged at {path}")
+        return found
+
+    def stages(self, spark: SparkSession) -> list[DayTable]:
+        """All tables of staged transactions: what features are computed from."""
+        found = (DayTable.existing(spark, self.path(name), STAGE_DAY, extra_partitions=split) for name, split in STAGES.items())
+        return [table for table in found if table]
+
+    def feature_tables(self, spark: SparkSession) -> list[tuple[str, DayTable, tuple[str, ...]]]:
+        """The feature tables to keep right, with their asset and keys.
+
+        The per-type table is one of them once it exists.
+        """
+        tables = [(FEATURE_ASSET, self.features(spark), (CLIENT,))]
+        if DayTable.existing(spark, self.path("features_by_type"), "event_time"):
+            tables.append((BY_TYPE_ASSET, self.features_by_type(spark), (CLIENT, EVENT_TYPE)))
+        return tables
 
     def run_log_path(self) -> str:
         return self.path("runs")
@@ -116,22 +134,14 @@ class FeatureStore:
 
     def record_run(self, spark: SparkSession, asset: str, metrics: RunMetrics, started: dt.datetime) -> None:
         """Append one successful run record to the store's run log."""
-        record = spark.createDataFrame(
-            [
-                (
-                    uuid.uuid4().int >> 65,
-                    asset,
-                    metrics.partition_start,
-                    metrics.partition_end,
-                    "SUCCESS",
-                    started,
-                    _now(),
-                    metrics.row_count,
-                )
-            ],
-            RUN_LOG_SCHEMA,
-        )
-        record.coalesce(1).write.mode("append").parquet(self.run_log_path())
+        self.record_runs(spark, asset, [(metrics.partition_start, metrics.partition_end, metrics.row_count)], started)
+
+    def record_runs(self, spark: SparkSession, asset: str, ranges: Sequence[tuple[str, str, int]], started: dt.datetime) -> None:
+        """Append a successful run record for each range of days, in one write."""
+        if not ranges:
+            return
+        records = [(uuid.uuid4().int >> 65, asset, first, last, "SUCCESS", started, _now(), rows) for first, last, rows in ranges]
+        spark.createDataFrame(records, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.run_log_path())
 
 
 def _now() -> dt.datetime:
@@ -160,7 +170,7 @@ def ingest(
     """
     started = _now()
     first, last = check_range(start, end)
-    staged = staged_frame(source, time_col).where(F.col(STAGE_DAY).between(F.lit(first), F.lit(last)))
+    staged = staged_frame(filter_date_range(source, first, last, time_col), time_col)
     target = store.staging(spark, source, dataset)
     metrics = target.replace_range(staged, first, last)
     store.record_run(spark, dataset, metrics, started)
@@ -168,18 +178,19 @@ def ingest(
 
 
 def staged_transactions(tables: DayTable | Sequence[DayTable], start, end) -> DataFrame:
-    """Normalized staged rows for ``[start - 30 days, end]``, pruned by day.
+    """Normalized staged rows for ``[start - 30 days, end]``, pruned by day."""
+    first, last = check_range(start, end)
+    return staged_ranges(tables, [(lookback_start(first), last)])
+
 
-    Several staging tables (e.g. a late delivery staged beside the main
-    load) are read as one stage.
+def staged_ranges(tables: DayTable | Sequence[DayTable], ranges: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Normalized staged rows of several date ranges; only their days are read.
+
+    Several staging tables (e.g. late deliveries beside the main load) are
+    read as one stage.
     """
-    first, last = check_range(start, end)
     tables = [tables] if isinstance(tables, DayTable) else list(tables)
-    out = None
-    for table in tables:
-        rows = normalize_transactions(table.read(lookback_start(first), last), day_col=STAGE_DAY)
-        out = rows if out is None else out.unionByName(rows)
-    return out
+    return reduce(DataFrame.unionByName, (normalize_transactions(t.read_ranges(ranges), day_col=STAGE_DAY) for t in tables))
 
 
 def feature_rows(
@@ -197,26 +208,26 @@ def materialize_features(
     by_type: bool = False,
     staging: DayTable | Sequence[DayTable] | None = None,
 ) -> RunMetrics:
-    """Compute features of ``[start, end]`` from the staging table and store them.
+    """Compute features of ``[start, end]`` from all staged rows and store them.
 
     Reads staged days ``[start - 30, end]`` only. Replaces the range in the
     feature table; days of the range with no rows are emptied.
     """
     started = _now()
     first, last = check_range(start, end)
-    staging = staging if staging is not None else store.staging(spark)
+    staging = staging if staging is not None else store.stages(spark)
     keys = (CLIENT, EVENT_TYPE) if by_type else (CLIENT,)
     target = store.features_by_type(spark) if by_type else store.features(spark)
     rows = feature_rows(staged_transactions(staging, first, last), first, last, keys)
-    metrics = target.replace_range(rows, first, last)
-    store.record_run(spark, FEATURE_ASSET + ("_by_type" if by_type else ""), metrics, started)
+    metrics = target.replace_range(rows, first, last, spread=True)
+    store.record_run(spark, BY_TYPE_ASSET if by_type else FEATURE_ASSET, metrics, started)
     return metrics
 
 
 def run_daily(spark: SparkSession, source: DataFrame, store: FeatureStore, day) -> tuple[RunMetrics, RunMetrics]:
     """Daily mode: stage one day, then compute and store that day's features."""
     staged = ingest(spark, source, store, day, day)
-    features = materialize_features(spark, store, day, day, staging=store.staging(spark, source))
+    features = materialize_features(spark, store, day, day)
     return staged, features
 
 
@@ -244,7 +255,7 @@ def run_backfill(
         end = end if end is not None else bounds[1]
     first, last = check_range(start, end)
     staged = ingest(spark, source, store, first, last)
-    features = materialize_features(spark, store, first, last, staging=store.staging(spark, source))
+    features = materialize_features(spark, store, first, last)
     return staged, features
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import DAILY_CALENDAR_END, DAILY_CALENDAR_START
 from monthwise.functions.transactions import EVENT_TIME
 from monthwise.operators.profiling import dropped_rows
 
@@ -16,15 +15,15 @@ def quarantine_dropped_rows(
     spark: SparkSession,
     source: DataFrame,
     path: str,
-    start=DAILY_CALENDAR_START,
-    end=DAILY_CALENDAR_END,
+    start,
+    end,
     time_col: str = EVENT_TIME,
 ) -> tuple[DataFrame, dict[str, int]]:
     """Write dropped rows, unchanged and with their reason, to ``path``.
 
-    The table is split by reason and replaced on every run. Returns the
-    table read back and the number of rows written per reason, counted
-    during the write.
+    The table is split by reason and replaced on every run. The number of rows
+    per reason, counted during the write, goes to ``<path>_counts``. Returns
+    the table read back and the counts.
     """
     observation = Observation()
     rows = dropped_rows(source, start, end, time_col).observe(
@@ -33,5 +32,7 @@ def quarantine_dropped_rows(
     )
     rows.write.mode("overwrite").partitionBy("reason").parquet(path)
     counts = {reason: int(observation.get.get(reason, 0) or 0) for reason in REASONS}
-    stored = spark.read.parquet(path).select(*source.columns, "reason")
+    counted = spark.createDataFrame(list(counts.items()), "reason string, row_count long")
+    counted.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}_counts")
+    stored = spark.read.schema(rows.schema).parquet(path).select(*source.columns, "reason")
     return stored, counts

@@ -2,8 +2,8 @@
 
 Jobs that write tables or cut lineage need a folder every executor can
 reach. The cluster names one in ``spark.checkpoint.dir``; the library reads
-it from the session and only falls back to a folder under the SQL
-warehouse when the setting is absent (as in local test sessions).
+it from the session. Only a local session may do without; it gets a folder
+under the SQL warehouse.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         folder = f"{warehouse}/_checkpoints"
         spark.conf.set(CHECKPOINT_DIR_KEY, folder)

@@ -19,11 +19,6 @@ def dataset_path(root: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/{dataset}.parquet"
 
 
-def fold_glob(root: str, dataset: str) -> str:
-    """Glob of every file of every fold of a dataset in the folded layout."""
-    return f"{root.rstrip('/')}/{dataset}/fold=*/*.parquet"
-
-
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read all files (all folds) of one dataset as a single table."""
     reader = spark.read

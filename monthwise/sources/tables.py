@@ -2,17 +2,19 @@
 
 A table lives at a folder path and is registered in the session catalog
 under a name derived from that path, so a new process finds the same data
-again (its partitions are recovered on first use). Replacing a range:
+again. Each table object looks once for days that other processes wrote.
+Replacing a range:
 
 1. rows are restricted to the range and aligned to the table's columns by
    name, with the table's types;
-2. the session's partition overwrite mode is set to ``dynamic`` for the
-   write, replacing exactly the days that receive rows;
-3. days of the range that already exist but received no rows are emptied
+2. the table's own partition overwrite mode, ``dynamic``, makes the write
+   replace exactly the days that receive rows;
+3. days of the range that still hold old rows but received none are emptied
    with a static-partition overwrite of no rows.
 
-The set of days written is observed during the write itself, so no extra
-pass over the data is needed. The result is repeatable, not atomic across
+The days written and their rows are observed after the last shuffle of the
+write itself, so no extra pass over the data is needed and a repeated map task
+counts once. The result is repeatable, not atomic across
 days: after a failure, re-run the range.
 """
 
@@ -23,12 +25,12 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthwise.functions.dates import check_range
-from monthwise.session import session_conf
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,7 @@ class DayTable:
         digest = hashlib.sha1(self.path.encode()).hexdigest()[:16]
         self.name = name or f"monthwise_{digest}"
         self._partition_cols = (day_col, *self.extra_partitions)
+        self._ready = False
 
     # ----------------------------------------------------------------- layout
     @property
@@ -96,13 +99,14 @@ class DayTable:
 
     # --------------------------------------------------------------- creation
     def ensure(self) -> DayTable:
-        """Create the table if absent; pick up partitions another run wrote."""
-        if self.spark.catalog.tableExists(self.name):
+        """Create the table if absent; pick up partitions another process wrote."""
+        if self._ready:
             return self
+        self._ready = True
         parts = ", ".join(_quote(c) for c in self._partition_cols)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_quote(self.name)} ({self._ddl()}) "
-            f"USING parquet PARTITIONED BY ({parts}) LOCATION '{self.path}'"
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({parts}) LOCATION '{self.path}'"
         )
         try:
             self.spark.sql(f"ALTER TABLE {_quote(self.name)} RECOVER PARTITIONS")
@@ -122,7 +126,13 @@ class DayTable:
         name: str | None = None,
         extra_partitions: Sequence[str] = (),
     ) -> DayTable:
-        """A table with a frame's schema plus a DATE ``day_col``, created if absent."""
+        """A table with a frame's schema plus a DATE ``day_col``, created if absent.
+
+        An existing table keeps its own columns and their order.
+        """
+        found = cls.existing(spark, path, day_col, name, extra_partitions)
+        if found:
+            return found
         fields = list(frame.schema.fields)
         names = {f.name for f in fields}
         if day_col not in names:
@@ -132,14 +142,37 @@ class DayTable:
                 raise ValueError(f"partition column {extra} is not in the frame")
         return cls(spark, path, T.StructType(fields), day_col, name, extra_partitions).ensure()
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str, day_col: str, name: str | None = None, extra_partitions: Sequence[str] = ()) -> DayTable | None:
+        """The table at ``path`` with its own schema, or None if there is none yet."""
+        probe = cls(spark, path, T.StructType([]), day_col, name, extra_partitions)
+        if spark.catalog.tableExists(probe.name):
+            schema = spark.table(probe.name).schema
+        else:
+            try:
+                schema = spark.read.parquet(path).schema
+            except AnalysisException as error:
+                if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                    raise
+                return None
+            # Folder names carry no types: "7" is a label like any other.
+            schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name in extra_partitions else f for f in schema])
+        return cls(spark, path, schema, day_col, name, extra_partitions).ensure()
+
     # ------------------------------------------------------------------ reads
     def read(self, start=None, end=None) -> DataFrame:
         """The table's rows in logical column order; a range prunes partitions."""
+        return self.read_ranges([check_range(start, end)] if start is not None or end is not None else None)
+
+    def read_ranges(self, ranges: Sequence[tuple[dt.date, dt.date]] | None) -> DataFrame:
+        """Rows of several date ranges, ends included; only their days are read."""
         self.ensure()
         df = self.spark.table(self.name)
-        if start is not None or end is not None:
-            first, last = check_range(start, end)
-            df = df.where(F.col(self.day_col).between(F.lit(first), F.lit(last)))
+        if ranges is not None:
+            wanted = F.lit(False)
+            for first, last in ranges:
+                wanted = wanted | F.col(self.day_col).between(F.lit(first), F.lit(last))
+            df = df.where(wanted)
         return df.select(*[f.name for f in self.schema.fields])
 
     def days(self, start=None, end=None) -> list[dt.date]:
@@ -164,20 +197,17 @@ class DayTable:
             *[F.col(name).cast(self.schema[name].dataType).alias(name) for name in self.storage_order]
         )
 
-    def _write(self, frame: DataFrame, overwrite: bool) -> tuple[int, list[dt.date]]:
+    def _write(self, frame: DataFrame, overwrite: bool, spread: bool = False) -> tuple[int, list[dt.date]]:
+        """Write aligned rows; ``spread`` tells that they are already spread by day."""
+        # Spread large days over several writers; small days share one.
+        balanced = frame if spread else frame.hint("rebalance", self.day_col)
         observation = Observation()
-        observed = frame.observe(
+        observed = balanced.observe(
             observation,
             F.count(F.lit(1)).alias("row_count"),
             F.collect_set(self.day_col).alias("days"),
         )
-        # Spread large days over several writers; small days share one.
-        balanced = observed.hint("rebalance", self.day_col)
-        # The overwrite mode must be set on the session that runs the write
-        # (a streaming micro-batch runs in its own session); a static
-        # overwrite would drop every other partition of the table.
-        with session_conf(frame.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            balanced.write.insertInto(self.name, overwrite=overwrite)
+        observed.write.insertInto(self.name, overwrite=overwrite)
         if frame.sparkSession is not self.spark:
             # Written from another session: drop this session's cached listing.
             self.spark.catalog.refreshTable(self.name)
@@ -202,28 +232,38 @@ class DayTable:
             f"SELECT {nulls} WHERE false"
         )
 
-    def replace_range(self, frame: DataFrame, start, end) -> RunMetrics:
+    def _empty_left(self, days: set[dt.date], written: Sequence[dt.date]) -> tuple[dt.date, ...]:
+        """Empty those of ``days`` that received no rows and still hold old ones."""
+        stale = sorted((days & set(self.days())) - set(written))
+        if not stale:
+            return ()
+        held = self.spark.table(self.name).where(F.col(self.day_col).isin(stale)).select(self.day_col).distinct().collect()
+        left = tuple(sorted(row[0] for row in held))
+        for day in left:
+            self._empty_day(day)
+        return left
+
+    def replace_range(self, frame: DataFrame, start, end, spread: bool = False) -> RunMetrics:
         """Make days ``[start, end]`` hold exactly ``frame``'s rows of those days.
 
         Days outside the range are left alone, including any rows ``frame``
         has there. A day of the range that receives no rows loses its old ones.
+        With ``spread``, rows come spread by day and are written as they are.
         """
         if self.extra_partitions:
             raise ValueError("replace_range needs a table partitioned by day only")
         first, last = check_range(start, end)
         self.ensure()
         rows = self._align(frame).where(F.col(self.day_col).between(F.lit(first), F.lit(last)))
-        count, written = self._write(rows, overwrite=True)
-        stale = sorted(set(self.days(first, last)) - set(written))
-        for day in stale:
-            self._empty_day(day)
-        return RunMetrics(first.isoformat(), last.isoformat(), count, self.name, tuple(written), tuple(stale))
+        count, written = self._write(rows, True, spread)
+        emptied = self._empty_left(set(self.days(first, last)), written)
+        return RunMetrics(first.isoformat(), last.isoformat(), count, self.name, tuple(written), emptied)
 
     def delete_range(self, start, end) -> RunMetrics:
         """Remove every row dated in ``[start, end]``; other days stay."""
         return self.replace_range(self.read().limit(0), start, end)
 
-    def replace_day_set(self, frame: DataFrame, days: Sequence[dt.date]) -> RunMetrics:
+    def replace_day_set(self, frame: DataFrame, days: Sequence[dt.date], spread: bool = False) -> RunMetrics:
         """Make each listed day hold exactly ``frame``'s rows of that day.
 
         Other days are untouched. ``days`` is a set of calendar days, small
@@ -234,13 +274,10 @@ class DayTable:
         if not wanted:
             return RunMetrics("", "", 0, self.name)
         rows = self._align(frame).where(F.col(self.day_col).isin(wanted))
-        count, written = self._write(rows, overwrite=True)
-        existing = set(self.days(wanted[0], wanted[-1]))
-        stale = sorted((existing & set(wanted)) - set(written))
-        for day in stale:
-            self._empty_day(day)
+        count, written = self._write(rows, True, spread)
+        stale = self._empty_left(set(wanted), written)
         return RunMetrics(
-            wanted[0].isoformat(), wanted[-1].isoformat(), count, self.name, tuple(written), tuple(stale)
+            wanted[0].isoformat(), wanted[-1].isoformat(), count, self.name, tuple(written), stale
         )
 
     def day_counts(self, start=None, end=None) -> DataFrame:
@@ -270,13 +307,3 @@ class DayTable:
         first = written[0].isoformat() if written else ""
         last = written[-1].isoformat() if written else ""
         return RunMetrics(first, last, count, self.name, tuple(written))
-
-    def as_view(self, view_name: str, start=None, end=None) -> str:
-        """Expose the table (or a range of it) to SQL under ``view_name``."""
-        self.read(start, end).createOrReplaceTempView(view_name)
-        return view_name
-
-
-def limit_zero_schema(frame: DataFrame) -> DataFrame:
-    """A frame with the same schema and no rows."""
-    return frame.limit(0)

@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from monthwise.functions.dates import DAILY_CALENDAR_END, DAILY_CALENDAR_START, check_range, event_day
+from monthwise.functions.dates import check_range, event_day
 from monthwise.functions.transactions import EVENT_TIME
-from monthwise.plans.pipeline import STAGE_DAY, FeatureStore
-from monthwise.plans.recovery import affected_by, recompute_days
+from monthwise.plans.pipeline import STAGE_DAY, STAGING_ASSET, FeatureStore, _now
+from monthwise.plans.recovery import _by_range, _counts, affected_by, refresh_features
 from monthwise.session import session_conf
 from monthwise.sources.tables import DayTable
 from monthwise.streaming.sources import LandingSource, landing_stream
@@ -92,12 +92,8 @@ def stream_ingest(
     quarantine = store.path("quarantine_stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _stage_batch(batch, batch_id, stage, time_col)
-            _quarantine_batch(batch, batch_id, quarantine, time_col)
-        finally:
-            batch.unpersist()
+        _stage_batch(batch, batch_id, stage, time_col)
+        _quarantine_batch(batch, batch_id, quarantine, time_col)
 
     stream = landing_stream(spark, sources, schema, files_per_batch)
     return _start(stream, handle, checkpoint, available_now)
@@ -109,21 +105,26 @@ def stream_refresh_features(
     schema: T.StructType,
     store: FeatureStore,
     checkpoint: str,
-    start=DAILY_CALENDAR_START,
-    end=DAILY_CALENDAR_END,
+    start,
+    end,
     available_now: bool = True,
     files_per_batch: int | None = None,
     time_col: str = EVENT_TIME,
 ) -> StreamingQuery:
-    """Stage arriving calendar rows and rewrite every feature day they change."""
+    """Stage arriving rows of ``[start, end]`` and rewrite every feature day they change.
+
+    Frames read all of the store's staged rows, so files that the stream takes
+    must not be staged by another job as well.
+    """
     first, last = check_range(start, end)
     stage = stream_staging_table(spark, store, schema)
-    features = store.features(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        started = _now()
         staged = _stage_batch(batch, batch_id, stage, time_col, first, last)
-        touched = affected_by(staged.days_written, first, last)
-        recompute_days(spark, stage, features, touched)
+        rows = stage.read().where(F.col(BATCH) == batch_id).groupBy(STAGE_DAY).agg(F.count(F.lit(1)).alias("row_count"))
+        store.record_runs(spark, STAGING_ASSET, _by_range(staged.days_written, _counts(rows, STAGE_DAY)), started)
+        refresh_features(spark, store, affected_by(staged.days_written, first, last))
 
     stream = landing_stream(spark, sources, schema, files_per_batch)
     return _start(stream, handle, checkpoint, available_now)

@@ -1,7 +1,7 @@
 """Landing folders read as one stream of transaction rows.
 
-Each landing source is a folder (optionally narrowed by a file-name glob)
-read with Spark's file stream source. The checkpoint of the query that
+Each landing source is a path, or a pattern of paths, of Parquet files or
+folders of part files, read with Spark's file stream source. The checkpoint of the query that
 consumes it records which files were taken, so each file is processed once
 across restarts. Sources may differ in schema (a delivery with a widened
 amount, an extra delivery timestamp); every source is aligned by column
@@ -20,20 +20,16 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class LandingSource:
-    """A folder of Parquet files, the glob of its files, and their schema."""
+    """Where Parquet files or folders of them arrive, and their schema."""
 
     path: str
-    glob: str | None = None
     schema: T.StructType | None = None
 
     def file_schema(self, spark: SparkSession) -> T.StructType:
         """The given schema, or the one of the files already present."""
         if self.schema is not None:
             return self.schema
-        reader = spark.read
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
-        return reader.parquet(self.path).schema
+        return spark.read.parquet(self.path).schema
 
 
 def landing_stream(
@@ -46,8 +42,6 @@ def landing_stream(
     streams = []
     for source in sources:
         reader = spark.readStream.schema(source.file_schema(spark))
-        if source.glob:
-            reader = reader.option("pathGlobFilter", source.glob)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         stream = reader.parquet(source.path)

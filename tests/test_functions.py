@@ -11,12 +11,11 @@ from monthwise.functions.dates import check_range, frame_length, lookback_start,
 from monthwise.functions.transactions import (
     filter_date_range,
     normalize_transactions,
-    sort_by_event_time,
     trim_to_range,
     with_lookback,
 )
 from monthwise.operators.profiling import dropped_rows, event_time_bounds
-from monthwise.sources.tables import DayTable, limit_zero_schema
+from monthwise.sources.tables import DayTable
 from tests.test_rolling_golden import GOLDEN, SCHEMA, ts
 
 
@@ -85,20 +84,9 @@ def test_dropped_rows_have_reasons(raw):
     assert out[11] == "outside_calendar" and 1 not in out
 
 
-def test_sort_and_empty_schema(raw):
-    rows = normalize_transactions(raw)
-    days = [r.event_time for r in sort_by_event_time(rows).collect()]
-    assert days == sorted(days)
-    empty = limit_zero_schema(raw)
-    assert empty.count() == 0 and empty.schema == raw.schema
-
-
-def test_view_and_delete_range(spark, scratch):
+def test_delete_range(spark, scratch):
     schema = T.StructType([T.StructField("v", T.IntegerType()), T.StructField("d", T.DateType())])
     table = DayTable(spark, f"{scratch}/t", schema, "d").ensure()
     table.append(spark.createDataFrame([(1, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 2))], schema))
-    view = table.as_view("monthwise_test_view")
-    assert spark.sql(f"SELECT sum(v) AS s FROM {view}").collect()[0].s == 3
     table.delete_range("2021-01-02", "2021-01-31")
     assert [r.v for r in table.read().collect()] == [1]
-    spark.catalog.dropTempView(view)

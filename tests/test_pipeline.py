@@ -118,7 +118,7 @@ def test_late_file_rewrites_affected_days(spark, scratch, landing):
         [(99, "a", dt.datetime(2021, 2, 28, 9), 128.0, 1, 0, dt.datetime(2021, 7, 1))],
         SCHEMA + ", fold long, delivered_at timestamp_ntz",
     ).withColumn("amount", F.col("amount").cast("double"))
-    affected, _ = recovery.late_file_recompute(spark, late, store, "2020-01-01", "2021-12-31")
+    affected, _ = recovery.late_file_recompute(spark, late, store, "2020-01-01", "2021-12-31", delivery="first")
     assert dt.date(2021, 2, 28) in affected and dt.date(2021, 3, 27) in affected
     # 2021-03-28's frame starts after 2021-02-28.
     assert dt.date(2021, 3, 28) not in affected and dt.date(2021, 3, 31) not in affected

@@ -154,11 +154,3 @@ def test_as_of_snapshot(raw):
     rows = normalize_transactions(raw)
     out = {r.client_id: (r.sum_amount, r.txn_count) for r in dense.features_as_of(rows, "2021-03-28").collect()}
     assert out == {"a": (32.0, 1)}
-
-
-def test_raw_window_form_agrees(raw):
-    rows = normalize_transactions(raw)
-    partial = rolling.rolling_month_features(rows).collect()
-    direct = rolling.rolling_month_features_raw(rows).collect()
-    key = lambda r: (r.client_id or "", r.event_time, r.sum_amount, r.txn_count, r.avg_amount or -1.0)
-    assert sorted(map(key, partial)) == sorted(map(key, direct))
