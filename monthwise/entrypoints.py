@@ -24,7 +24,7 @@ from monthwise.functions.dates import (
     lookback_start,
 )
 from monthwise.functions.transactions import CLIENT, EVENT_TIME, EVENT_TYPE, normalize_transactions
-from monthwise.operators import daily, dense, late, profiling, rolling, runlog
+from monthwise.operators import activity, daily, dense, late, profiling, rolling, runlog
 from monthwise.plans import pipeline, recovery
 from monthwise.plans.pipeline import FeatureStore
 from monthwise.plans.quality import quarantine_dropped_rows
@@ -326,6 +326,16 @@ def feature_drift_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiling.feature_distribution(features.withColumn("month", F.trunc("month_end", "month")), "month", rolling.FEATURE_COLUMNS)
 
 
+def client_activity_gaps(spark: SparkSession, sf_dir: str, start=DAILY_CALENDAR_START, end=DAILY_CALENDAR_END) -> DataFrame:
+    """Each client's longest quiet run of calendar days, and how long it is dormant."""
+    return activity.activity_gaps(_trx(spark, sf_dir), start, end)
+
+
+def geo_home_cell_features(spark: SparkSession, sf_dir: str, start=DAILY_CALENDAR_START, end=DAILY_CALENDAR_END) -> DataFrame:
+    """Per client and day, the trailing month's most frequent cell and its share."""
+    return activity.home_cell_features(read_landing(spark, sf_dir, "geo"), start, end)
+
+
 def dropped_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the transactions calendar jobs never stage; return them."""
     stored, _ = quarantine_dropped_rows(spark, _trx(spark, sf_dir), fresh_location(spark, "quarantine"), *CALENDAR)

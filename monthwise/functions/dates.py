@@ -64,6 +64,13 @@ def frame_length(day: Column) -> Column:
     return F.datediff(day, frame_start_exclusive(day))
 
 
+def frame_end(event: Column) -> Column:
+    """The last day whose trailing month holds a row dated ``event``."""
+    later = F.add_months(event, 1)
+    # A clamped month end is still inside; the same day number is just outside.
+    return F.when(F.dayofmonth(later) == F.dayofmonth(event), F.date_sub(later, 1)).otherwise(later)
+
+
 def in_trailing_month(event: Column, day: Column) -> Column:
     """True when a row dated ``event`` lies in the trailing month of ``day``."""
     return (event > frame_start_exclusive(day)) & (event <= day)

@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,6 +31,7 @@ from monthwise.functions.dates import (
 from monthwise.functions.transactions import CLIENT, EVENT_TIME, EVENT_TYPE, filter_date_range, normalize_transactions
 from monthwise.operators.profiling import event_time_bounds
 from monthwise.operators.rolling import FEATURE_COLUMNS, rolling_month_features
+from monthwise.session import path_exists
 from monthwise.sources.tables import DayTable, RunMetrics
 
 STAGE_DAY = "event_date"
@@ -125,12 +125,9 @@ class FeatureStore:
 
     def read_run_log(self, spark: SparkSession) -> DataFrame:
         """The store's run records; empty before the first run wrote one."""
-        try:
-            return spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path())
-        except AnalysisException as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
+        if not path_exists(spark, self.run_log_path()):
             return spark.createDataFrame([], RUN_LOG_SCHEMA)
+        return spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path())
 
     def record_run(self, spark: SparkSession, asset: str, metrics: RunMetrics, started: dt.datetime) -> None:
         """Append one successful run record to the store's run log."""

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthwise.functions.dates import check_range
+from monthwise.session import path_exists
 
 
 @dataclass(frozen=True)
@@ -148,11 +149,14 @@ class DayTable:
         probe = cls(spark, path, T.StructType([]), day_col, name, extra_partitions)
         if spark.catalog.tableExists(probe.name):
             schema = spark.table(probe.name).schema
+        elif not path_exists(spark, path):
+            return None
         else:
             try:
                 schema = spark.read.parquet(path).schema
             except AnalysisException as error:
-                if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                # A folder without files is no table yet.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                     raise
                 return None
             # Folder names carry no types: "7" is a label like any other.
