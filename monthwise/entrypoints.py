@@ -11,6 +11,7 @@ calendar, 2020-12-31 to 2022-12-31.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -336,6 +337,25 @@ def geo_home_cell_features(spark: SparkSession, sf_dir: str, start=DAILY_CALENDA
     return activity.home_cell_features(read_landing(spark, sf_dir, "geo"), start, end)
 
 
+def feature_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each client's daily features before and after the late delivery."""
+    late_rows = normalize_transactions(read_landing(spark, sf_dir, "trx_late"))
+    return activity.restated_features(_rows(spark, sf_dir), late_rows, *CALENDAR)
+
+
+def client_month_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Transactions, locations and dialogs per client and month end, side by side."""
+    geo, dialogs = (read_landing(spark, sf_dir, name) for name in ("geo", "dialog"))
+    return activity.month_profile(_rows(spark, sf_dir), geo, dialogs, *CALENDAR)
+
+
+def merge_late_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Add only the new rows of the late delivery to the stage; return all staged rows."""
+    _, store = _staged_calendar(spark, sf_dir, "merge_late_delivery")
+    recovery.merge_late_delivery(spark, read_landing(spark, sf_dir, "trx_late"), store, *CALENDAR, delivery="late")
+    return reduce(DataFrame.unionByName, (late.widen_amount(t.read()).select(*TRX_COLUMNS) for t in store.stages(spark)))
+
+
 def dropped_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the transactions calendar jobs never stage; return them."""
     stored, _ = quarantine_dropped_rows(spark, _trx(spark, sf_dir), fresh_location(spark, "quarantine"), *CALENDAR)

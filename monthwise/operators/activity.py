@@ -1,17 +1,19 @@
-"""When clients are quiet, and where they are at home.
+"""When clients are quiet, where they are at home, and what late rows change.
 
 A row dated ``e`` lies in the trailing months of an unbroken run of days that
-starts with ``e``. Both reports work on these runs, after reducing rows to one
+starts with ``e``. The reports work on these runs, after reducing rows to one
 per client (and cell) and day, so a busy client costs no more than its days.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.dates import check_range, event_day, frame_end
-from monthwise.functions.transactions import CLIENT, EVENT_TIME
+from monthwise.functions.dates import check_range, event_day, frame_end, in_trailing_month, month_ends
+from monthwise.functions.transactions import AMOUNT, CLIENT, EVENT_TIME, EVENT_TYPE
 
 
 def activity_gaps(rows: DataFrame, start, end, time_col: str = EVENT_TIME) -> DataFrame:
@@ -68,3 +70,65 @@ def home_cell_features(geo: DataFrame, start, end, cell_col: str = "geohash_5",
     return months.select(
         CLIENT, EVENT_TIME, F.col("_home.cell").alias("home_cell"), (-F.col("_home.least") / F.col("geo_events")).alias("home_share"), "geo_events"
     )
+
+
+def restated_features(delivered: DataFrame, late: DataFrame, start, end) -> DataFrame:
+    """Daily features before and after a late delivery, where it reaches them.
+
+    Both sides are normalized transactions. One row per client and day of
+    ``[start, end]`` whose trailing month holds a late row; only rows dated in
+    that range count.
+    """
+    first, last = check_range(start, end)
+    inside = F.col(EVENT_TIME).between(F.lit(first), F.lit(last))
+    touched = late.where(inside).select(F.col(CLIENT).alias("_client")).distinct()
+    delivered = delivered.where(inside).join(touched, F.col(CLIENT).eqNullSafe(F.col("_client")), "left_semi")
+    rows = delivered.withColumn("_late", F.lit(0)).unionByName(late.where(inside).withColumn("_late", F.lit(1)))
+    before = F.col("_late") == 0
+    days = rows.groupBy(CLIENT, EVENT_TIME).agg(
+        F.sum("_late").alias("late"),
+        *(
+            measure.alias(f"{name}_{side}")
+            for side, amount, kind in (("before", F.when(before, F.col(AMOUNT)), F.when(before, F.col(EVENT_TYPE))), ("after", F.col(AMOUNT), F.col(EVENT_TYPE)))
+            for name, measure in (("sum", F.sum(amount)), ("amounts", F.count(amount)), ("typed", F.count(kind)))
+        ),
+    )
+    measures = [c for c in days.columns if c not in (CLIENT, EVENT_TIME)]
+    reach = F.explode(F.sequence(EVENT_TIME, F.least(frame_end(F.col(EVENT_TIME)), F.lit(last))))
+    fanned = days.repartition(CLIENT).withColumn(EVENT_TIME, reach)
+    frames = fanned.groupBy(CLIENT, EVENT_TIME).agg(*(F.sum(m).alias(m) for m in measures)).where("late > 0")
+    features = {"avg_amount": lambda s: F.try_divide(f"sum_{s}", f"amounts_{s}"), "sum_amount": lambda s: F.coalesce(f"sum_{s}", F.lit(0.0)), "txn_count": lambda s: F.col(f"typed_{s}")}
+    return frames.select(CLIENT, EVENT_TIME, *(made(side).alias(f"{name}_{side}") for name, made in features.items() for side in ("before", "after")))
+
+
+def month_profile(transactions: DataFrame, geo: DataFrame, dialogs: DataFrame, start, end) -> DataFrame:
+    """Transactions, locations and dialogs of each client's trailing month at month ends.
+
+    ``transactions`` are normalized; the others have ``client_id``,
+    ``event_time`` and ``geohash_5`` or ``embedding``. Each table is reduced by
+    itself, so rows of one never multiply those of another.
+    """
+    ends = month_ends(start, end)
+    # A row can lie in the months that end with its own month and with the next.
+    month = F.explode(F.array(F.last_day("_day"), F.last_day(F.add_months("_day", 1))))
+
+    def placed(df: DataFrame) -> DataFrame:
+        days = df.withColumn("_day", event_day(EVENT_TIME)).withColumn("month_end", month)
+        return days.where(F.col("month_end").isin(ends) & in_trailing_month(F.col("_day"), F.col("month_end")))
+
+    key = (CLIENT, "month_end")
+    paid = placed(transactions).groupBy(*key).agg(
+        F.avg(AMOUNT).alias("avg_amount"), F.sum(AMOUNT).alias("sum_amount"), F.count(EVENT_TYPE).alias("txn_count")
+    )
+    cells = placed(geo).groupBy(*key, "geohash_5").agg(F.count(F.lit(1)).alias("_n"))
+    seen = cells.groupBy(*key).agg(F.sum("_n").alias("geo_events"), F.count("geohash_5").alias("geo_cells"))
+    talks = placed(dialogs)
+    spoken = talks.groupBy(*key).agg(F.count(F.lit(1)).alias("dialogs"))
+    places = talks.select(*key, F.posexplode("embedding").alias("_at", "_value")).groupBy(*key, "_at").agg(F.avg("_value").alias("_mean"))
+    means = F.transform(F.array_sort(F.collect_list(F.struct("_at", "_mean"))), lambda x: x["_mean"])
+    meant = places.groupBy(*key).agg(means.alias("dialog_embedding")).where(F.exists("dialog_embedding", lambda x: x.isNotNull()))
+    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (paid, seen, spoken, meant))
+    counts = ("txn_count", "geo_events", "geo_cells", "dialogs")
+    found = parts.groupBy(*key).agg(*(F.max(c).alias(c) for c in ("avg_amount", "sum_amount", *counts)), F.first("dialog_embedding", ignorenulls=True).alias("dialog_embedding"))
+    filled = {c: F.coalesce(c, F.lit(0)).cast("long") for c in counts} | {"sum_amount": F.coalesce("sum_amount", F.lit(0.0))}
+    return found.withColumns(filled).select(*key, "avg_amount", "sum_amount", *counts, "dialog_embedding")

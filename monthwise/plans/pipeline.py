@@ -137,11 +137,11 @@ class FeatureStore:
         """Append a successful run record for each range of days, in one write."""
         if not ranges:
             return
-        records = [(uuid.uuid4().int >> 65, asset, first, last, "SUCCESS", started, _now(), rows) for first, last, rows in ranges]
+        records = [(uuid.uuid4().int >> 65, asset, first, last, "SUCCESS", started, utc_now(), rows) for first, last, rows in ranges]
         spark.createDataFrame(records, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.run_log_path())
 
 
-def _now() -> dt.datetime:
+def utc_now() -> dt.datetime:
     return dt.datetime.fromtimestamp(time.time(), dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -165,7 +165,7 @@ def ingest(
     are not staged. The staging table (one per dataset) takes the source
     schema on first use.
     """
-    started = _now()
+    started = utc_now()
     first, last = check_range(start, end)
     staged = staged_frame(filter_date_range(source, first, last, time_col), time_col)
     target = store.staging(spark, source, dataset)
@@ -210,7 +210,7 @@ def materialize_features(
     Reads staged days ``[start - 30, end]`` only. Replaces the range in the
     feature table; days of the range with no rows are emptied.
     """
-    started = _now()
+    started = utc_now()
     first, last = check_range(start, end)
     staging = staging if staging is not None else store.stages(spark)
     keys = (CLIENT, EVENT_TYPE) if by_type else (CLIENT,)

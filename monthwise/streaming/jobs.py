@@ -30,8 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.functions.dates import check_range, event_day
 from monthwise.functions.transactions import EVENT_TIME
-from monthwise.plans.pipeline import STAGE_DAY, STAGING_ASSET, FeatureStore, _now
-from monthwise.plans.recovery import _by_range, _counts, affected_by, refresh_features
+from monthwise.plans.pipeline import STAGE_DAY, STAGING_ASSET, FeatureStore, utc_now
+from monthwise.plans.recovery import by_range, counts_by_day, affected_by, refresh_features
 from monthwise.session import session_conf
 from monthwise.sources.tables import DayTable
 from monthwise.streaming.sources import LandingSource, landing_stream
@@ -120,10 +120,10 @@ def stream_refresh_features(
     stage = stream_staging_table(spark, store, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        started = _now()
+        started = utc_now()
         staged = _stage_batch(batch, batch_id, stage, time_col, first, last)
         rows = stage.read().where(F.col(BATCH) == batch_id).groupBy(STAGE_DAY).agg(F.count(F.lit(1)).alias("row_count"))
-        store.record_runs(spark, STAGING_ASSET, _by_range(staged.days_written, _counts(rows, STAGE_DAY)), started)
+        store.record_runs(spark, STAGING_ASSET, by_range(staged.days_written, counts_by_day(rows, STAGE_DAY)), started)
         refresh_features(spark, store, affected_by(staged.days_written, first, last))
 
     stream = landing_stream(spark, sources, schema, files_per_batch)

@@ -59,6 +59,13 @@ def test_every_delivery_counts_in_every_later_job(spark, store):
     assert sums(spark, store, "2021-03-10") == [1103.0] * 3
 
 
+def test_merging_a_delivery_adds_only_new_rows(spark, store):
+    delivery = late(spark, (at(3, 10), 2.0), (at(3, 10), 5.0), (at(3, 10), 5.0))
+    assert recovery.merge_late_delivery(spark, delivery, store, START, END, delivery="7") == (2, 1)
+    assert recovery.merge_late_delivery(spark, delivery, store, START, END, delivery="7") == (0, 3)
+    assert sum(table.read().count() for table in store.stages(spark)) == 4
+
+
 def test_values_keep_their_columns_in_an_existing_table(spark, scratch):
     found = pipeline.FeatureStore(f"{scratch}/store")
     first = rows(spark, ("a", at(1, 1), 1.0, 7)).withColumns({"p": F.lit(1), "q": F.lit(2)})
