@@ -81,8 +81,8 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations given one turn per row.
 
-    ``turns`` has ``conv_id`` (long, never null), ``turn``, ``role`` and
-    ``text``; other columns are ignored. Turns are ordered by ``turn``, nulls
+    ``turns`` has ``conv_id`` (long), ``turn``, ``role`` and ``text``; other
+    columns are ignored. Turns without a conversation form one. Turns are ordered by ``turn``, nulls
     first, then by role and text; repeated turns stay. A null role or text
     counts as empty.
 
@@ -91,12 +91,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     is longer than a batch; then its parts follow each other, so that no task
     needs to hold a whole conversation.
     """
-    ordered = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInArrow(_format, _FORMATTED)
+    none = F.lit(-(1 << 63) + 1)
+    turns = turns.select(F.coalesce("conv_id", none).alias("conv_id"), "turn", "role", "text")
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return ordered.mapInArrow(_format, _FORMATTED).withColumn("conv_id", F.nullif("conv_id", none))
 
 
 def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    number, digest = pa.int64(), pa.string()
+    schema = pa.schema({"conv_id": number, "n_turns": number, "turns_sha256": digest, "loss_chars": number, "loss_sha256": digest, "formatted_chars": number})
     open_row: list = []
 
     def closed(row: list) -> tuple:
@@ -120,9 +123,9 @@ def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 open_row[4].update(learned.encode())
             open_row[5] += len(row["text"])
         if done:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*done)], names=names)
+            yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*done))), schema=schema)
     if open_row:
-        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in closed(open_row)], names=names)
+        yield pa.RecordBatch.from_pydict({name: [x] for name, x in zip(schema.names, closed(open_row))}, schema=schema)
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -120,7 +120,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     null, has an empty set and no link. Two documents link when their sets'
     intersection is at least ``percent`` hundredths of their union.
 
-    ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored, and
+    ``docs`` has ``doc_id`` (long) and ``text``, read from a table; other columns
+    are ignored, and
     so are rows without an id. Rows that repeat an id count as one document. Returns one row
     for each id: ``doc_id``, ``n_shingles`` (the set's size) and
     ``component_id``, the smallest id that links reach.

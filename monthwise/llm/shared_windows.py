@@ -34,8 +34,6 @@ _SCHEMA = "bucket int, home int, kind int, docs binary, counts binary, keys bina
 _ARROW = pa.schema([*((n, pa.int32()) for n in ("bucket", "home", "kind")), *((n, pa.binary()) for n in ("docs", "counts", "keys", "holders"))])
 #: What a row holds: questions, answers, or the documents' numbers of distinct windows.
 _QUESTION, ANSWER, SIZE = 0, 1, 2
-#: The bits of a hash that a row keeps.
-KEPT = np.uint64((1 << 56) - 1)
 
 
 def buckets_of(docs: DataFrame) -> int:
@@ -156,7 +154,9 @@ def shared_windows(docs: DataFrame, width: int, fold_case: bool = False, whole_i
     """Find each document's windows that other documents hold too.
 
     ``docs`` has ``doc_id`` (long, never null) and ``text``; null texts have
-    no windows, and rows with one id count as one document. With
+    no windows, and rows with one id count as one document. It should be read
+    from a table: a task that runs again, after an executor is lost, must see
+    its documents in the same order. With
     ``later_only``, a window counts only for documents that are not its
     holder of smallest id, and each answer's ``bucket`` is the ``home`` of its
     document. Otherwise the sizes of all window sets are returned too, and all

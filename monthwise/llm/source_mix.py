@@ -62,7 +62,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, epochs:
     taken alike except at the cut.
     """
     bucket = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS)).cast("int")
-    docs = docs.drop("source_size", "target", "taken", "bucket").withColumns({"size": word_count(F.col("text")), "bucket": bucket})
+    made = ("size", "source_size", "target", "taken")
+    # Own columns travel in a struct, whatever their names.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in made)).alias("row")
+    docs = docs.select(row, "doc_id", "source", "text", word_count(F.col("text")).alias("size"), bucket.alias("bucket"))
     held = written(docs.groupBy("source", "bucket").agg(F.sum("size").alias("held")), "mix")
 
     sizes = held.groupBy("source").agg(F.sum("held").alias("source_size"))
@@ -89,7 +92,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, epochs:
     order = Window.partitionBy("source").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "size", F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.coalesce(F.sum("size").over(order), F.lit(0))
     edge = placed.where("bucket = edge").withColumn("extra", F.greatest(F.lit(0), F.least("size", F.coalesce("left", F.lit(0)) - earlier)))
-    return clear.unionByName(edge).withColumn("taken", F.col("whole") * F.col("size") + F.col("extra")).drop("whole", "left", "edge", "extra", "bucket")
+    taken = (F.col("whole") * F.col("size") + F.col("extra")).alias("taken")
+    return clear.unionByName(edge).select("row.*", *made[:3], taken)
 
 
 def repeated_as_taken(mixed: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def repeated_as_taken(mixed: DataFrame) -> DataFrame:
     nothing is taken are gone.
     """
     copies = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    rows = mixed.where("taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-    words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size")).cast("int")
+    rows = mixed.where("taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    words = F.least("size", F.col("taken") - (F.col("_copy") - 1) * F.col("size")).cast("int")
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), F.lit(1), words), " ")
-    return rows.withColumn("text", F.when(words < F.col("size"), cut).otherwise(F.col("text"))).drop("copy")
+    return rows.withColumn("text", F.when(words < F.col("size"), cut).otherwise(F.col("text"))).drop("_copy")

@@ -77,8 +77,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     """Remove each word covered by a window of ``width`` words that a document
     of smaller id holds too.
 
-    ``docs`` has ``doc_id`` (long, never null) and ``text``; other columns are
-    ignored. Windows are judged on the texts as given, not on what is left.
+    ``docs`` has ``doc_id`` (long) and ``text``, read from a table; other columns
+    are ignored. Rows without an id count as later than all others. Windows are judged on the texts as given, not on what is left.
     Null and empty texts have no words and come back empty; rows that repeat
     an id keep their passages from one another.
 
@@ -87,6 +87,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     joined by one space).
     """
     buckets = buckets_of(docs)
+    last = F.lit((1 << 63) - 1)
+    docs = docs.select(F.coalesce("doc_id", last).alias("doc_id"), "text")
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         doc, key, _ = unpack(answers, ANSWER)
@@ -96,4 +98,5 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
 
     texts = docs.select("doc_id", "text", home(F.col("doc_id"), buckets).alias("home")).repartitionById(buckets, F.col("home"))
     answers = shared_windows(docs, width, later_only=True).repartitionById(buckets, F.col("bucket"))
-    return texts.groupBy("home").cogroup(answers.groupBy("bucket")).applyInArrow(cut, _SCHEMA)
+    found = texts.groupBy("home").cogroup(answers.groupBy("bucket")).applyInArrow(cut, _SCHEMA)
+    return found.withColumn("doc_id", F.nullif("doc_id", last))

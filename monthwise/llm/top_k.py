@@ -95,7 +95,8 @@ def top_k(vectors: DataFrame, k: int, every: int) -> DataFrame:
     """The ``k`` vectors of highest inner product for each query.
 
     ``vectors`` has ``vec_id`` (long, unique) and ``vector`` (whole numbers of
-    less than 2**20 in size, one length for all; null vectors take no part).
+    less than 2**20 in size, one length for all); rows where either is null
+    take no part.
     Queries are the rows whose id ``every`` divides; a query is no candidate
     of its own. Ties go to the smaller id; with fewer candidates, all are
     returned.
@@ -103,7 +104,7 @@ def top_k(vectors: DataFrame, k: int, every: int) -> DataFrame:
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     asked = F.col("vec_id") % every == 0
-    rows = written(vectors.where("vector is not null").select("vec_id", "vector"), "vectors")
+    rows = written(vectors.where("vector is not null and vec_id is not null").select("vec_id", "vector"), "vectors")
     # Of equal vectors, the k + 1 smallest ids can matter: one may be the query's own.
     order = Window.partitionBy("vector").orderBy("vec_id")
     copies = rows.withColumn("copy", F.row_number().over(order)).where(F.col("copy") <= k + 1)

@@ -11,8 +11,8 @@ ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)
 # Spark's Python workers import the library too.
 os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-#: Columns of documents, and two that operators use inside under the same names.
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, bucket string"
+#: Columns of documents, and some that operators use inside under the same names.
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, bucket string, name string"
 
 
 def _texts() -> list[str | None]:
@@ -36,7 +36,7 @@ def corpus(spark):
     rows = []
     for i, text in enumerate(_texts()):
         source = (None, "a", "a", "b", "é")[i % 5]
-        rows.append((i * 3 - 20, text, None if i % 7 == 0 else "en", source, len(text or ""), "x", None))
+        rows.append((i * 3 - 20, text, None if i % 7 == 0 else "en", source, len(text or ""), "x", None, "own"))
     return spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
 
 

@@ -62,6 +62,13 @@ def test_passages_equal_brute_force(corpus):
     assert all(sum(span.end - span.start for span in r.removed) == r.n_removed for r in found)
 
 
+def test_rows_without_id(spark):
+    passage = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(None, passage), (5, passage), (9, passage)], "doc_id long, text string")
+    assert {(r.doc_id, r.n_removed) for r in remove_repeated_passages(docs).collect()} == {(5, 0), (9, 30), (None, 30)}
+    assert {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()} == {(5, 5), (9, 5)}
+
+
 def test_nothing_gives_nothing(nothing):
     assert near_duplicates(nothing).collect() == []
     assert remove_repeated_passages(nothing).collect() == []

@@ -18,7 +18,7 @@ def test_search_equals_brute_force_with_ties_copies_and_bad_vectors(spark):
     rng = random.Random(3)
     vectors = {i: [rng.choice([-0.5, 0.0, 0.25, 0.5]) for _ in range(6)] for i in range(300)}
     vectors |= {i: [0.5] * 6 for i in range(300, 420)}
-    rows = [*vectors.items(), (1000, None), (1010, [None] * 6), (1020, [float("nan")] * 6), (1030, [float("inf")] * 6)]
+    rows = [*vectors.items(), (None, [0.5] * 6), (1000, None), (1010, [None] * 6), (1020, [float("nan")] * 6), (1030, [float("inf")] * 6)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(6)
     found = top_k(table.select("vec_id", quantised(F.col("embedding")).alias("vector")), k=5, every=10)
     ids, matrix = np.array(list(vectors)), np.floor(256 * np.array(list(vectors.values()))).astype(int)
@@ -45,6 +45,7 @@ def test_mix_meets_targets(spark, corpus, nothing):
         assert 0 <= row.taken <= 2 * row["size"]
         by[row.source].append(row)
     assert len(rows) == corpus.count() and set(by) == {None, "a", "b", "é"}
+    assert {r.name for r in rows} == {"own"}
     for own in by.values():
         assert own[0].source_size == sum(r["size"] for r in own)
         assert own[0].target <= 2 * own[0].source_size

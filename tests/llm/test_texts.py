@@ -108,6 +108,8 @@ def test_conversations_survive_formatting(spark):
         row = found[conversation]
         assert (row.n_turns, row.turns_sha256) == (len(own), hashlib.sha256(told.encode()).hexdigest())
         assert (row.loss_chars, row.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
+    apart = spark.createDataFrame([(None, 0, "assistant", "x")], turns.schema)
+    assert [(r.conv_id, r.n_turns, r.loss_chars) for r in conversation_digests(apart).collect()] == [(None, 1, 1)]
     assert unescape("[\\INST] \\n") == "[INST] \\n"
     assert format_conversations(turns.limit(0)).collect() == []
 
