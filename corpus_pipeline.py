@@ -34,8 +34,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     gone = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    kept = docs.join(gone, "doc_id", "left_anti").withColumn("nth", nth)
-    return kept.where("nth = 1 or doc_id is null").select(*docs.columns)
+    kept = docs.join(gone, "doc_id", "left_anti").withColumn("_nth", nth)
+    return kept.where("_nth = 1 or doc_id is null").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
