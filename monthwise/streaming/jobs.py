@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from monthwise.functions.dates import check_range, event_day
 from monthwise.functions.transactions import EVENT_TIME
 from monthwise.plans.pipeline import STAGE_DAY, STAGING_ASSET, FeatureStore, utc_now
-from monthwise.plans.recovery import by_range, counts_by_day, affected_by, refresh_features
+from monthwise.plans.recovery import affected_by, by_range, counts_by_day, refresh_features
 from monthwise.session import session_conf
 from monthwise.sources.tables import DayTable
 from monthwise.streaming.sources import LandingSource, landing_stream
