@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.quality_rules import with_measures
+from monthwise.llm.sampling import drawn
 from monthwise.llm.words import chunks
 
 #: Each labeller: a measure, the limit from which it votes good, and that for bad.
@@ -113,10 +114,11 @@ def fit_scorer(docs: DataFrame, most_documents: int = 2000, seed: int = 0) -> np
     code = np.array([row["votes"] for row in counted])
     patterns = code[:, None] // 3 ** np.arange(len(LABELLERS))[::-1] % 3
     good = dict(zip(code.tolist(), label_model(patterns, np.array([row["count"] for row in counted]))))
-    drawn = F.xxhash64("doc_id", F.lit(seed))
-    last = docs.select(drawn.alias("drawn")).orderBy("drawn").limit(most_documents).agg(F.max("drawn")).first()[0]
-    sample = with_measures(docs.select("doc_id", "text").where(drawn <= last)).select("text", votes().alias("votes"))
-    rows = sample.mapInArrow(_features, "share binary, votes int").collect()
+    total = sum(row["count"] for row in counted)
+    sample = with_measures(docs.select("doc_id", "text").where(drawn("doc_id", most_documents, total, seed))).select("text", votes().alias("votes"))
+    rows = sorted(sample.mapInArrow(_features, "share binary, votes int").collect())
+    if not rows:
+        return np.zeros(FEATURES + 1, np.float32)
     share = np.frombuffer(b"".join(row["share"] for row in rows), np.float32).reshape(-1, FEATURES)
     return fit_linear(share, np.array([good.get(row["votes"], 0.5) for row in rows]))
 
