@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -58,6 +58,11 @@ def _parse_partition(spec: str, column: str) -> dt.date | None:
     return None
 
 
+def _literal(value: object) -> str:
+    """A partition value as a SQL literal."""
+    return str(value) if isinstance(value, int) else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class DayTable:
     """A Parquet table at ``path`` partitioned by the DATE column ``day_col``.
 
@@ -225,14 +230,18 @@ class DayTable:
             return 0, []
         return int(metrics.get("row_count", 0) or 0), sorted(metrics.get("days") or [])
 
-    def _empty_day(self, day: dt.date) -> None:
-        """Remove a day's rows by overwriting its partition with no rows."""
+    def _empty_day(self, day: dt.date, **part: object) -> None:
+        """Remove a day's rows by overwriting its partition with no rows.
+
+        ``part`` names values of extra partition columns; only their rows go.
+        """
+        within = "".join(f", {_quote(c)} = {_literal(value)}" for c, value in part.items())
         nulls = ", ".join(
             f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quote(f.name)}" for f in self.data_columns
         )
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {_quote(self.name)} "
-            f"PARTITION ({_quote(self.day_col)} = DATE'{day.isoformat()}') "
+            f"PARTITION ({_quote(self.day_col)} = DATE'{day.isoformat()}'{within}) "
             f"SELECT {nulls} WHERE false"
         )
 
@@ -304,6 +313,19 @@ class DayTable:
         last = written[-1].isoformat() if written else ""
         return RunMetrics(first, last, count, self.name, tuple(written))
 
+    def replace_part(self, frame: DataFrame, column: str, value: object) -> RunMetrics:
+        """Make an extra partition column's ``value`` hold exactly ``frame``'s rows, on all days.
+
+        Rows of other values stay, also on the same days.
+        """
+        self.ensure()
+        held = self.spark.table(self.name).where(F.col(column) == F.lit(value)).select(self.day_col).distinct().collect()
+        done = self.replace_days(frame.withColumn(column, F.lit(value)))
+        emptied = tuple(sorted({row[0] for row in held} - set(done.days_written)))
+        for day in emptied:
+            self._empty_day(day, **{column: value})
+        return replace(done, days_emptied=emptied)
+
     def append(self, frame: DataFrame) -> RunMetrics:
         """Append rows by name, coercing to the table's types."""
         self.ensure()

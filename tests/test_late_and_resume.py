@@ -66,6 +66,24 @@ def test_merging_a_delivery_adds_only_new_rows(spark, store):
     assert sum(table.read().count() for table in store.stages(spark)) == 4
 
 
+def test_merging_logs_only_days_that_gain_rows(spark, store):
+    recovery.merge_late_delivery(spark, late(spark, (at(3, 10), 2.0), (at(5, 1), 5.0), (at(5, 2), 5.0), (at(8, 1), 7.0)), store, START, END, delivery="7")
+    log = store.read_run_log(spark).where("asset = 'trx'").select("partition_start", "partition_end", "row_count")
+    assert {tuple(r) for r in log.collect()} == {(START, END, 2), ("2021-05-01", "2021-05-02", 2), ("2021-08-01", "2021-08-01", 1)}
+    stale = sorted(r.day.isoformat() for r in runlog.stale_feature_days(store.read_run_log(spark), START, END).collect())
+    assert len(stale) == 32 + 31 and (stale[0], stale[31], stale[32], stale[-1]) == ("2021-05-01", "2021-06-01", "2021-08-01", "2021-08-31")
+
+
+def test_a_corrected_delivery_replaces_its_first_version(spark, store):
+    label = "it's 7"
+    recovery.late_file_recompute(spark, late(spark, (at(3, 10), 1000.0)), store, START, END, delivery="other")
+    recovery.late_file_recompute(spark, late(spark, (at(3, 10), 100.0), (at(6, 1), 50.0)), store, START, END, delivery=label)
+    assert sums(spark, store, "2021-03-10") == [1103.0] * 3 and sums(spark, store, "2021-06-01") == [50.0]
+    recovery.late_file_recompute(spark, late(spark, (at(6, 2), 60.0)), store, START, END, delivery=label)
+    assert sums(spark, store, "2021-03-10") == [1003.0] * 2
+    assert sums(spark, store, "2021-06-01") == [] and sums(spark, store, "2021-06-02", by_type=True) == [60.0]
+
+
 def test_values_keep_their_columns_in_an_existing_table(spark, scratch):
     found = pipeline.FeatureStore(f"{scratch}/store")
     first = rows(spark, ("a", at(1, 1), 1.0, 7)).withColumns({"p": F.lit(1), "q": F.lit(2)})
