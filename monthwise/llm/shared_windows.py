@@ -34,6 +34,8 @@ _SCHEMA = "bucket int, home int, kind int, docs binary, counts binary, keys bina
 _ARROW = pa.schema([*((n, pa.int32()) for n in ("bucket", "home", "kind")), *((n, pa.binary()) for n in ("docs", "counts", "keys", "holders"))])
 #: What a row holds: questions, answers, or the documents' numbers of distinct windows.
 _QUESTION, ANSWER, SIZE = 0, 1, 2
+#: About so many hashes are unpacked and sorted at a time.
+STEP_HASHES = 1 << 19
 
 
 def buckets_of(docs: DataFrame) -> int:
@@ -124,28 +126,38 @@ def _ask(width: int, fold_case: bool, whole_if_short: bool, later_only: bool, bu
     return ask
 
 
+def _answers(doc: np.ndarray, key: np.ndarray, holders: np.ndarray, back: np.ndarray, later_only: bool, buckets: int) -> pa.RecordBatch:
+    """Answer those questions whose hash another document asked about too."""
+    order = np.argsort(key)
+    doc, key, holders, back = doc[order], key[order], holders[order], back[order]
+    start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    size = np.diff(np.append(start, len(key)))
+    least = np.minimum.reduceat(doc, start)
+    hit = doc > np.repeat(least, size) if later_only else np.repeat(least < np.maximum.reduceat(doc, start), size)
+    total = np.repeat(np.add.reduceat(holders.astype(np.int64), start), size)[hit]
+    doc, key, back = doc[hit], key[hit], back[hit]
+    return _rows(ANSWER, home(doc, buckets) if later_only else back, -1, doc, key, np.minimum(total, 2**32 - 1))
+
+
 def _answer(later_only: bool, buckets: int) -> Callable:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = []
         for batch in batches:
             yield batch.filter(pa.compute.not_equal(batch["kind"], _QUESTION))
-            batch = batch.filter(pa.compute.equal(batch["kind"], _QUESTION))
-            found = unpack(batch, _QUESTION)
-            each = np.array([len(keys) // 7 for keys in batch["keys"].to_pylist()], np.int64)
-            asked.append((*found, np.repeat(batch["home"].to_numpy(), each)))
-        if not sum(len(found[0]) for found in asked):
-            return
-        doc, key, holders, back = (np.concatenate(x) for x in zip(*asked))
-        del asked
-        order = np.argsort(key)
-        doc, key, holders, back = doc[order], key[order], holders[order], back[order]
-        start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        size = np.diff(np.append(start, len(key)))
-        least = np.minimum.reduceat(doc, start)
-        hit = doc > np.repeat(least, size) if later_only else np.repeat(least < np.maximum.reduceat(doc, start), size)
-        total = np.repeat(np.add.reduceat(holders.astype(np.int64), start), size)[hit]
-        doc, key, back = doc[hit], key[hit], back[hit]
-        yield _rows(ANSWER, home(doc, buckets) if later_only else back, -1, doc, key, np.minimum(total, 2**32 - 1))
+            asked.append(batch.filter(pa.compute.equal(batch["kind"], _QUESTION)))
+        rows = [batch.slice(i, 1) for batch in asked for i in range(len(batch))]
+        steps = -(-sum(len(row["keys"][0].as_buffer()) // 7 for row in rows) // STEP_HASHES)
+        # Questions stay packed; equal hashes are unpacked in the same step.
+        for step in range(steps):
+            picked = []
+            for row in rows:
+                doc, key, holders = unpack(row, _QUESTION)
+                now = key % np.uint64(steps) == step
+                picked.append((doc[now], key[now], holders[now], np.full(np.count_nonzero(now), row["home"][0].as_py(), np.int32)))
+            doc, key, holders, back = (np.concatenate(x) for x in zip(*picked))
+            del picked
+            if len(key):
+                yield _answers(doc, key, holders, back, later_only, buckets)
 
     return answer
 
