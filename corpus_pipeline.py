@@ -47,7 +47,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents until sources have their weights' shares."""
-    taken = mix_sources(docs, alternating_weights(docs), share=1.0, epochs=2)
+    taken = mix_sources(docs, alternating_weights(docs), share=1.5, epochs=2)
     return repeated_as_taken(taken).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
