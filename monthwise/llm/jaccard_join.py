@@ -164,11 +164,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     held = tokens.groupBy("token", "block").agg(F.max("part").alias("most"), F.min("n_shingles").alias("least_n"), F.max("n_shingles").alias("most_n"))
     near_size = F.expr(f"100 * n_shingles >= {percent} * least_n and 100 * most_n >= {percent} * n_shingles")
     asked = tokens.drop("block").join(held, "token").where(F.col("part") < F.col("most")).where(near_size).select("doc_id", "part", "block").distinct()
+    asked = written(asked, "asked")
+    # However many ask a block, a task compares a bounded piece of them with it.
+    pieces = asked.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("pieces"))
     shingles = sets.select("doc_id", "n_shingles", "shingles")
-    asked = asked.join(shingles, "doc_id")
-    wanted = placed.select("doc_id", "part", "block").join(asked.select("block").distinct(), "block", "left_semi").join(shingles, "doc_id")
-    wanted = wanted.toDF("id", "held_in", "component", "size", "held")
-    more = asked.groupBy("block").cogroup(wanted.groupBy("held_in")).applyInArrow(_across(percent), "a long, b long")
+    asked = asked.join(pieces, "block").withColumn("piece", F.pmod(F.xxhash64("doc_id", F.lit("piece")), "pieces")).drop("pieces").join(shingles, "doc_id")
+    wanted = placed.select("doc_id", "part", "block").join(pieces, "block").join(shingles, "doc_id")
+    wanted = wanted.select(F.col("doc_id").alias("id"), F.col("block").alias("held_in"), F.col("part").alias("component"), F.col("n_shingles").alias("size"), F.col("shingles").alias("held"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("for_piece"))
+    more = asked.groupBy("block", "piece").cogroup(wanted.groupBy("held_in", "for_piece")).applyInArrow(_across(percent), "a long, b long")
 
     reached = components(links.union(more).union(copies))
     sizes = all_sets.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 
 from pyspark.sql import functions as F
 
+from monthwise.llm import jaccard_join
 from monthwise.llm.components import components
 from monthwise.llm.jaccard_join import near_duplicates
 from monthwise.llm.substring_dedup import remove_repeated_passages
@@ -89,3 +91,26 @@ def test_large_group_of_near_copies_with_members_apart(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     expected = linked({k: shingles(t) for k, t in texts.items()})
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).withColumn("x", F.lit(1)).collect()} == expected
+
+
+def test_many_askers_of_one_block_come_in_pieces(spark, monkeypatch):
+    """Documents that share passages, but too few of them to be near duplicates."""
+    passages = [" ".join(f"{x}{i}" for i in range(12)) for x in "abcdefghi"]
+    texts = dict(enumerate(" ".join(some) for some in itertools.combinations(passages, 4)))
+    texts |= {1000 + i: text + " more" for i, text in list(texts.items())[::9]}
+    compare = jaccard_join._across
+
+    def across(percent):
+        inner = compare(percent)
+
+        def checked(asked, block):
+            assert len(asked) <= 40, f"{len(asked)} askers at once"
+            return inner(asked, block)
+
+        return checked
+
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    monkeypatch.setattr(jaccard_join, "_across", across)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == linked({i: shingles(text) for i, text in texts.items()})
