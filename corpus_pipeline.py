@@ -30,12 +30,22 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once.
 
-    Documents without an id or without words are no one's duplicates.
+    Documents without an id or without words are no one's duplicates. Different
+    texts under one id are documents of their own; all but one of them count
+    as later than other ids.
     """
-    gone = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    kept = docs.join(gone, "doc_id", "left_anti").withColumn("_nth", nth)
-    return kept.where("_nth = 1 or doc_id is null").select(*docs.columns)
+    digest = F.xxhash64("text")
+    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("_first"), F.max(digest).alias("_last"))
+    several = written(texts.where("_first < _last").select(F.col("doc_id").alias("_id"), "_first"), "several-texts")
+    keyed = docs.withColumn("_key", F.col("doc_id"))
+    if not several.isEmpty():
+        later = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+        key = F.when(digest != F.col("_first"), later).otherwise(F.col("doc_id"))
+        keyed = written(docs.join(several, F.col("doc_id") == F.col("_id"), "left").select(*docs.columns, key.alias("_key")), "keyed")
+    gone = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("component_id <> doc_id").select(F.col("doc_id").alias("_key"))
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    kept = keyed.join(gone, "_key", "left_anti").withColumn("_nth", nth)
+    return kept.where("_nth = 1 or _key is null").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,3 +14,14 @@ def test_mixing_takes_half_as_many_words_again(spark, corpus):
         return docs.select(F.sum(word_count(F.col("text")))).first()[0]
 
     assert words(corpus_pipeline.mixed(spark, corpus, "")) == pytest.approx(1.5 * words(corpus), abs=4)
+
+
+def test_different_texts_under_one_id_are_all_kept(spark):
+    first, second, third = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    # The short text goes with neither its id's other text nor that one's copy.
+    rows = [(1, first), (2, first), (2, "few words"), (3, second), (3, second), (3, third), (3, None), (None, first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, corpus_pipeline.one_of_each_group(spark, docs, "").collect()), key=str)
+    texts = [text for _, text in kept]
+    assert sorted(texts, key=str) == sorted([first, first, "few words", second, third, None], key=str)
+    assert {(2, "few words"), (3, second), (3, third), (3, None), (None, first)} < set(kept)
