@@ -186,23 +186,23 @@ def _runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def unmaterialized_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Calendar days each job step has never completed successfully."""
-    return runlog.unmaterialized_days(spark, _runs(spark, sf_dir))
+    return runlog.unmaterialized_days(spark, _runs(spark, sf_dir), *CALENDAR)
 
 
 def latest_materialization_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per job step and day, the latest successful run that produced it."""
-    return runlog.latest_materialization_per_day(_runs(spark, sf_dir))
+    return runlog.latest_materialization_per_day(_runs(spark, sf_dir), *CALENDAR)
 
 
 def stale_feature_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feature days whose inputs were re-staged after their features were computed."""
-    return runlog.stale_feature_days(_runs(spark, sf_dir))
+    return runlog.stale_feature_days(_runs(spark, sf_dir), *CALENDAR)
 
 
 # ------------------------------------------------------------- late delivery
 def late_file_affected_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Calendar days whose features a late delivery changes, with late row counts."""
-    return late.late_affected_days(read_landing(spark, sf_dir, "trx_late"))
+    return late.late_affected_days(read_landing(spark, sf_dir, "trx_late"), *CALENDAR)
 
 
 def late_file_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:

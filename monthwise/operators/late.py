@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import (
-    DAILY_CALENDAR_END,
-    DAILY_CALENDAR_START,
     LOOKBACK_DAYS,
     check_range,
     event_day,
@@ -29,8 +27,8 @@ from monthwise.functions.transactions import AMOUNT, EVENT_TIME
 
 def late_affected_days(
     late: DataFrame,
-    start=DAILY_CALENDAR_START,
-    end=DAILY_CALENDAR_END,
+    start,
+    end,
     time_col: str = EVENT_TIME,
 ) -> DataFrame:
     """Days of ``[start, end]`` whose frame holds late rows, with their number."""

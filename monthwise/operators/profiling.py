@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import (
-    DAILY_CALENDAR_END,
-    DAILY_CALENDAR_START,
     check_range,
     day_spine,
     event_day,
@@ -70,8 +68,8 @@ def daily_counts(df: DataFrame, start=None, end=None, time_col: str = EVENT_TIME
 def daily_coverage(
     spark: SparkSession,
     df: DataFrame,
-    start=DAILY_CALENDAR_START,
-    end=DAILY_CALENDAR_END,
+    start,
+    end,
     time_col: str = EVENT_TIME,
 ) -> DataFrame:
     """Row count for every calendar day of ``[start, end]``, 0 for gaps."""
@@ -120,8 +118,8 @@ def coverage(spark: SparkSession, df: DataFrame, start, end, grain: str = "day",
 def coverage_by_dataset(
     spark: SparkSession,
     datasets: Mapping[str, DataFrame],
-    start=DAILY_CALENDAR_START,
-    end=DAILY_CALENDAR_END,
+    start,
+    end,
     time_col: str = EVENT_TIME,
 ) -> DataFrame:
     """Row count per dataset and calendar day of ``[start, end]``, with zeros."""
@@ -207,8 +205,8 @@ def duplicate_rows_report(df: DataFrame, columns: Sequence[str] | None = None, t
 
 def dropped_rows(
     df: DataFrame,
-    start=DAILY_CALENDAR_START,
-    end=DAILY_CALENDAR_END,
+    start,
+    end,
     time_col: str = EVENT_TIME,
 ) -> DataFrame:
     """Rows a calendar-bounded job never stages, with the reason.

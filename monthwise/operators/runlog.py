@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import (
-    DAILY_CALENDAR_END,
-    DAILY_CALENDAR_START,
     LOOKBACK_DAYS,
     check_range,
     in_trailing_month,
@@ -29,7 +27,7 @@ FEATURE_ASSET = "fetch_daily_data"
 STAGING_ASSET = "trx"
 
 
-def covered_days(runs: DataFrame, start=DAILY_CALENDAR_START, end=DAILY_CALENDAR_END) -> DataFrame:
+def covered_days(runs: DataFrame, start, end) -> DataFrame:
     """One row per successful run and calendar day it covers."""
     first, last = check_range(start, end)
     own_start, own_end = (F.try_to_date(F.col(c), "yyyy-MM-dd") for c in ("partition_start", "partition_end"))
@@ -48,9 +46,9 @@ def covered_days(runs: DataFrame, start=DAILY_CALENDAR_START, end=DAILY_CALENDAR
 def unmaterialized_days(
     spark: SparkSession,
     runs: DataFrame,
+    start,
+    end,
     assets: Sequence[str] = ASSETS,
-    start=DAILY_CALENDAR_START,
-    end=DAILY_CALENDAR_END,
 ) -> DataFrame:
     """Calendar days each asset has never completed successfully."""
     first, last = check_range(start, end)
@@ -62,7 +60,7 @@ def unmaterialized_days(
 
 
 def latest_materialization_per_day(
-    runs: DataFrame, start=DAILY_CALENDAR_START, end=DAILY_CALENDAR_END
+    runs: DataFrame, start, end
 ) -> DataFrame:
     """Per asset and covered day, the successful run with the latest start.
 
@@ -92,8 +90,8 @@ def latest_staging_per_frame(runs: DataFrame, start, end, staging_asset: str = S
 
 def stale_feature_days(
     runs: DataFrame,
-    start=DAILY_CALENDAR_START,
-    end=DAILY_CALENDAR_END,
+    start,
+    end,
     feature_asset: str = FEATURE_ASSET,
     staging_asset: str = STAGING_ASSET,
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
 from monthwise import entrypoints
 from monthwise.functions.dates import day_spine, month_ends, month_spine, whole_months
-from monthwise.operators import runlog
+from monthwise.operators import late, profiling, runlog
 from monthwise.plans import pipeline
 
 
@@ -82,3 +83,12 @@ def test_approximate_active_clients_within_bounds(spark, medium_dir):
             assert abs(got - want) <= max(0.10 * want, 2), (grain, key, got, want)
             close += abs(got - want) <= max(0.05 * want, 1)
         assert close >= 0.95 * len(exact)
+
+
+def test_reports_have_no_calendar_of_their_own():
+    """A report without dates would leave out days after a fixed calendar's end."""
+    reports = [profiling.daily_coverage, profiling.coverage_by_dataset, profiling.dropped_rows, late.late_affected_days]
+    reports += [runlog.covered_days, runlog.unmaterialized_days, runlog.latest_materialization_per_day, runlog.stale_feature_days]
+    for report in reports:
+        given = inspect.signature(report).parameters
+        assert given["start"].default is given["end"].default is inspect.Parameter.empty, report.__name__
