@@ -36,6 +36,7 @@ _ARROW = pa.schema([*((n, pa.int32()) for n in ("bucket", "home", "kind")), *((n
 _QUESTION, ANSWER, SIZE = 0, 1, 2
 #: About so many hashes are unpacked and sorted at a time.
 STEP_HASHES = 1 << 19
+LAST_ID = (1 << 63) - 1
 
 
 def buckets_of(docs: DataFrame) -> int:
@@ -95,7 +96,7 @@ def unpack(rows: pa.RecordBatch | pa.Table, kind: int) -> tuple[np.ndarray, ...]
     return np.repeat(doc, count), wide.view(np.uint64).ravel(), np.frombuffer(holders, np.uint32)
 
 
-def _ask(width: int, fold_case: bool, whole_if_short: bool, later_only: bool, buckets: int) -> Callable:
+def _ask(width: int, fold_case: bool, whole_if_short: bool, later_only: bool, buckets: int, as_one: int) -> Callable:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Chunks of all tasks spread over the buckets.
         numbers = itertools.count(TaskContext.get().partitionId() * 7919)
@@ -114,9 +115,10 @@ def _ask(width: int, fold_case: bool, whole_if_short: bool, later_only: bool, bu
             held = np.diff(np.append(np.flatnonzero(first), len(key)))
             bucket = ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
             at = -1 if later_only else next(numbers) % buckets
-            yield _rows(_QUESTION, bucket[first], at, ids[doc[first]], key[first], held)
-            held = np.repeat(held, held)
-            known = ~first if later_only else held > 1
+            least, held = np.repeat(ids[doc[first]], held), np.repeat(held, held)
+            known = ~first & (least < as_one) if later_only else held > 1
+            asks = ~known if later_only else first
+            yield _rows(_QUESTION, bucket[asks], at, ids[doc[asks]], key[asks], held[asks])
             found = ids[doc[known]]
             yield _rows(ANSWER, home(found, buckets) if later_only else np.full(len(found), at), -1, found, key[known], held[known])
             if not later_only:
@@ -126,20 +128,20 @@ def _ask(width: int, fold_case: bool, whole_if_short: bool, later_only: bool, bu
     return ask
 
 
-def _answers(doc: np.ndarray, key: np.ndarray, holders: np.ndarray, back: np.ndarray, later_only: bool, buckets: int) -> pa.RecordBatch:
+def _answers(doc: np.ndarray, key: np.ndarray, holders: np.ndarray, back: np.ndarray, later_only: bool, buckets: int, as_one: int) -> pa.RecordBatch:
     """Answer those questions whose hash another document asked about too."""
     order = np.argsort(key)
     doc, key, holders, back = doc[order], key[order], holders[order], back[order]
     start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     size = np.diff(np.append(start, len(key)))
     least = np.minimum.reduceat(doc, start)
-    hit = doc > np.repeat(least, size) if later_only else np.repeat(least < np.maximum.reduceat(doc, start), size)
+    hit = (doc > np.repeat(least, size)) & np.repeat(least < as_one, size) if later_only else np.repeat(least < np.maximum.reduceat(doc, start), size)
     total = np.repeat(np.add.reduceat(holders.astype(np.int64), start), size)[hit]
     doc, key, back = doc[hit], key[hit], back[hit]
     return _rows(ANSWER, home(doc, buckets) if later_only else back, -1, doc, key, np.minimum(total, 2**32 - 1))
 
 
-def _answer(later_only: bool, buckets: int) -> Callable:
+def _answer(later_only: bool, buckets: int, as_one: int = LAST_ID) -> Callable:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked = []
         for batch in batches:
@@ -157,12 +159,12 @@ def _answer(later_only: bool, buckets: int) -> Callable:
             doc, key, holders, back = (np.concatenate(x) for x in zip(*picked))
             del picked
             if len(key):
-                yield _answers(doc, key, holders, back, later_only, buckets)
+                yield _answers(doc, key, holders, back, later_only, buckets, as_one)
 
     return answer
 
 
-def shared_windows(docs: DataFrame, width: int, fold_case: bool = False, whole_if_short: bool = False, later_only: bool = False) -> DataFrame:
+def shared_windows(docs: DataFrame, width: int, fold_case: bool = False, whole_if_short: bool = False, later_only: bool = False, as_one: int = LAST_ID) -> DataFrame:
     """Find each document's windows that other documents hold too.
 
     ``docs`` has ``doc_id`` (long, never null) and ``text``; null texts have
@@ -171,11 +173,12 @@ def shared_windows(docs: DataFrame, width: int, fold_case: bool = False, whole_i
     its documents in the same order. With
     ``later_only``, a window counts only for documents that are not its
     holder of smallest id, and each answer's ``bucket`` is the ``home`` of its
-    document. Otherwise the sizes of all window sets are returned too, and all
+    document; ids from ``as_one`` on then count as one document with several
+    homes. Otherwise the sizes of all window sets are returned too, and all
     rows about a document, and about its windows' holders, share a bucket.
 
     Returns packed rows for ``unpack``.
     """
     buckets = buckets_of(docs)
-    asked = docs.select("doc_id", "text").mapInArrow(_ask(width, fold_case, whole_if_short, later_only, buckets), _SCHEMA)
-    return asked.repartitionById(buckets, F.col("bucket")).mapInArrow(_answer(later_only, buckets), _SCHEMA)
+    asked = docs.select("doc_id", "text").mapInArrow(_ask(width, fold_case, whole_if_short, later_only, buckets, as_one), _SCHEMA)
+    return asked.repartitionById(buckets, F.col("bucket")).mapInArrow(_answer(later_only, buckets, as_one), _SCHEMA)

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.llm.shared_windows import ANSWER, buckets_of, home, shared_windows, unpack
+from monthwise.llm.components import written
+from monthwise.llm.shared_windows import ANSWER, LAST_ID, buckets_of, home, shared_windows, unpack
 from monthwise.llm.words import Words, chunks, mix, windows_of, words_of
 
 _SCHEMA = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, text string"
@@ -78,7 +79,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     of smaller id holds too.
 
     ``docs`` has ``doc_id`` (long) and ``text``, read from a table; other columns
-    are ignored. Rows without an id count as later than all others. Windows are judged on the texts as given, not on what is left.
+    are ignored. Rows without an id count as one document, later than all others;
+    the largest longs, one for each shuffle partition, stand for them and can't be ids. Windows are judged on the texts as given, not on what is left.
     Null and empty texts have no words and come back empty; rows that repeat
     an id keep their passages from one another.
 
@@ -87,8 +89,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     joined by one space).
     """
     buckets = buckets_of(docs)
-    last = F.lit((1 << 63) - 1)
-    docs = docs.select(F.coalesce("doc_id", last).alias("doc_id"), "text")
+    # Rows without an id take the last ids, one for each bucket, so that no task gathers them all.
+    as_one = LAST_ID - buckets + 1
+    some = F.shiftright(F.monotonically_increasing_id(), 10)
+    stand_in = F.lit(as_one) + F.pmod(F.xxhash64(some), F.lit(buckets))
+    unnamed = written(docs.where("doc_id is null").select(stand_in.alias("doc_id"), "text"), "without-id")
+    docs = docs.where("doc_id is not null").select("doc_id", "text").union(unnamed)
 
     def cut(texts: pa.Table, answers: pa.Table) -> pa.Table:
         doc, key, _ = unpack(answers, ANSWER)
@@ -97,6 +103,6 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
         return pa.concat_tables(parts) if parts else _cut(texts, width, found)
 
     texts = docs.select("doc_id", "text", home(F.col("doc_id"), buckets).alias("home")).repartitionById(buckets, F.col("home"))
-    answers = shared_windows(docs, width, later_only=True).repartitionById(buckets, F.col("bucket"))
+    answers = shared_windows(docs, width, later_only=True, as_one=as_one).repartitionById(buckets, F.col("bucket"))
     found = texts.groupBy("home").cogroup(answers.groupBy("bucket")).applyInArrow(cut, _SCHEMA)
-    return found.withColumn("doc_id", F.nullif("doc_id", last))
+    return found.withColumn("doc_id", F.when(F.col("doc_id") < as_one, F.col("doc_id")))

@@ -114,3 +114,16 @@ def test_many_askers_of_one_block_come_in_pieces(spark, monkeypatch):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
     assert found == linked({i: shingles(text) for i, text in texts.items()})
+
+
+def test_rows_without_id_spread_over_tasks(spark):
+    known, own = (" ".join(f"{x}{i}" for i in range(20)) for x in "ab")
+    rows = [(None, f"{known} {own} c{i}") for i in range(80)]
+    docs = spark.createDataFrame([(5, known), *rows], "doc_id long, text string").repartition(8).cache()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = remove_repeated_passages(docs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 20)] * 80 + [(5, 0)]
+    assert len({r.task for r in found if r.doc_id is None}) > 2
