@@ -195,10 +195,9 @@ def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """The nodes of ``prefix_trie`` with ``ends_sha256``: a digest of the sorted,
     comma-joined conversations that end there."""
     nodes, ends = prefix_trie(turns, conversations)
-    key = [F.coalesce(c, F.lit(_NO_ID)).alias(c) for c in ("conv_id",)]
-    listed = ends.where("member is not null").select(*key, F.col("depth").cast("long").alias("depth"), "member")
+    key = (F.coalesce("conv_id", F.lit(_NO_ID)).alias("conv_id"), F.col("depth").cast("long").alias("depth"))
+    listed = ends.where("member is not null").select(*key, "member")
     listed = listed.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "member")
     digests = listed.mapInArrow(_digests, "conv_id long, depth long, ends_sha256 string")
-    nodes = nodes.withColumn("depth", F.col("depth").cast("long")).withColumn("conv_id", F.coalesce("conv_id", F.lit(_NO_ID)))
-    found = nodes.join(digests, ["conv_id", "depth"], "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+    found = nodes.select(*key, *nodes.columns[2:]).join(digests, ["conv_id", "depth"], "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
     return found.withColumn("conv_id", F.nullif("conv_id", F.lit(_NO_ID)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from monthwise.llm.byte_bpe import decode, encode
 from monthwise.llm.hilbert_shards import hilbert_shards
 from monthwise.llm.jaccard_join import near_duplicates
+from monthwise.llm.minhash import near_copies
 from monthwise.llm.personal_data import KINDS, find_personal_data, train
 from monthwise.llm.quality_classifier import fit_scorer, score_quality
 from monthwise.llm.quality_rules import RULES, passes, with_measures
@@ -44,6 +45,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents"))
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, found by fingerprints and verified."""
+    return near_copies(_table(spark, folder, "documents"))
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of earlier documents are gone."""
     kept = remove_repeated_passages(_table(spark, folder, "documents"))
