@@ -85,8 +85,8 @@ def fingerprint(text: Column | str) -> Column:
     return minhash(text)
 
 
-def likeness(one: Column | str, other: Column | str) -> Column:
-    """Share of values, from 0 to 1, in which two fingerprints agree."""
+def likeness(one: str, other: str) -> Column:
+    """Share of values, from 0 to 1, in which two columns of fingerprints agree."""
     places = F.sequence(F.lit(1), F.lit(2 * HASHES - 1), F.lit(2))
     same = F.filter(places, lambda at: F.substr(one, at, F.lit(2)) == F.substr(other, at, F.lit(2)))
     return F.size(same) / F.lit(float(HASHES))
