@@ -26,9 +26,9 @@ from monthwise.functions.dates import (
 )
 from monthwise.functions.transactions import CLIENT, EVENT_TIME, EVENT_TYPE, normalize_transactions
 from monthwise.operators import activity, daily, dense, late, profiling, rolling, runlog
-from monthwise.plans import pipeline, recovery
-from monthwise.plans.pipeline import FeatureStore
+from monthwise.plans import pipeline, recovery, totals
 from monthwise.plans.quality import quarantine_dropped_rows
+from monthwise.plans.store import FeatureStore
 from monthwise.session import fresh_location
 from monthwise.sources.landing import read_landing
 from monthwise.streaming import jobs
@@ -53,6 +53,8 @@ TRX_COLUMNS = (
 # Day for which a serving snapshot is taken by default: the calendar's last.
 DEFAULT_AS_OF = DAILY_CALENDAR_END
 CALENDAR = (DAILY_CALENDAR_START, DAILY_CALENDAR_END)
+# The days of the re-export of transactions.
+REEXPORTED = (dt.date(2022, 10, 1), dt.date(2022, 12, 31))
 # Catch-up looks for days strictly before this date by default.
 DEFAULT_CATCH_UP_AS_OF = dt.date(2023, 1, 1)
 
@@ -356,6 +358,47 @@ def merge_late_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (late.widen_amount(t.read()).select(*TRX_COLUMNS) for t in store.stages(spark)))
 
 
+def ingest_changed_source(spark: SparkSession, sf_dir: str, start=REEXPORTED[0], end=REEXPORTED[1]) -> DataFrame:
+    """Stage the calendar, then replace the days of a re-export whose columns
+    have changed; returns all staged rows with old and new columns."""
+    _, store = _staged_calendar(spark, sf_dir, "ingest_changed_source")
+    reexport = read_landing(spark, sf_dir, "trx_reexport")
+    pipeline.ingest(spark, reexport, store, start, end)
+    return store.staging(spark).read().select(*TRX_COLUMNS, "event_date", "channel")
+
+
+def backfill_then_daily_runs(spark: SparkSession, sf_dir: str, backfill_end=dt.date(2022, 12, 24)) -> DataFrame:
+    """Backfill the calendar up to a day, then run every later day by itself;
+    returns the features per client and per client and type."""
+    source = _trx(spark, sf_dir)
+    store = FeatureStore(fresh_location(spark, "backfill_then_daily"), by_type=True, day_totals=True)
+    pipeline.run_backfill(spark, source, store, DAILY_CALENDAR_START, backfill_end)
+    for offset in range(1, (DAILY_CALENDAR_END - backfill_end).days + 1):
+        pipeline.run_daily(spark, source, store, backfill_end + dt.timedelta(days=offset))
+    levels = {"client": store.features(spark).read().withColumn(EVENT_TYPE, F.lit(None).cast("string")), "client_type": store.features_by_type(spark).read()}
+    columns = (CLIENT, EVENT_TYPE, EVENT_TIME, *rolling.FEATURE_COLUMNS)
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("level"), *columns) for name, rows in levels.items()))
+
+
+def maintain_client_day_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage the calendar, replace the re-exported days and add the late
+    delivery, totals following each time; returns them per client and day."""
+    store = FeatureStore(fresh_location(spark, "client_day_totals"), day_totals=True)
+    pipeline.ingest(spark, _trx(spark, sf_dir), store, *CALENDAR)
+    pipeline.ingest(spark, read_landing(spark, sf_dir, "trx_reexport"), store, *REEXPORTED)
+    recovery.stage_late_delivery(spark, read_landing(spark, sf_dir, "trx_late"), store, *CALENDAR, delivery="late")
+    return totals.client_days(store.totals(spark).read()).select(CLIENT, "day", "n_rows", "n_amounts", "sum_amount", "txn_count")
+
+
+def resync_changed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage the calendar and its features, then bring in the re-export's changed
+    days only; returns the features of the days that they affect."""
+    _, store = _staged_calendar(spark, sf_dir, "resync_changed_days")
+    pipeline.materialize_features(spark, store, *CALENDAR)
+    done = recovery.resync(spark, read_landing(spark, sf_dir, "trx_reexport"), store, *REEXPORTED)
+    return store.features(spark).read().where(F.col(EVENT_TIME).isin(done["recomputed"]))
+
+
 def dropped_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the transactions calendar jobs never stage; return them."""
     stored, _ = quarantine_dropped_rows(spark, _trx(spark, sf_dir), fresh_location(spark, "quarantine"), *CALENDAR)

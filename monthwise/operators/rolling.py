@@ -148,9 +148,21 @@ def rolling_month_features(
     if start is not None or end is not None:
         first, last = check_range(start, end)
         rows = rows.where(F.col(day_col).between(F.lit(lookback_start(first)), F.lit(last)))
-    partials = daily_partials(rows, keys, day_col)
+    return features_from_partials(daily_partials(rows, keys, day_col), keys, start, end, per_transaction, day_col)
+
+
+def features_from_partials(
+    partials: DataFrame,
+    keys: Sequence[str] = (CLIENT,),
+    start=None,
+    end=None,
+    per_transaction: bool = True,
+    day_col: str = EVENT_TIME,
+) -> DataFrame:
+    """``rolling_month_features`` for rows that are already reduced by ``daily_partials``."""
     totals = trailing_month_totals(partials, keys, day_col)
     if start is not None or end is not None:
+        first, last = check_range(start, end)
         totals = totals.where(F.col(day_col).between(F.lit(first), F.lit(last)))
     features = finish_features(totals).select(*keys, day_col, *FEATURE_COLUMNS, N_ROWS)
     if per_transaction:

@@ -14,140 +14,31 @@ appends a run record to it.
 from __future__ import annotations
 
 import datetime as dt
-import time
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from monthwise.functions.dates import (
-    check_range,
-    event_day,
-    lookback_start,
-)
-from monthwise.functions.transactions import CLIENT, EVENT_TIME, EVENT_TYPE, filter_date_range, normalize_transactions
+from monthwise.functions.dates import check_range, lookback_start
+from monthwise.functions.transactions import CLIENT, EVENT_TIME, EVENT_TYPE, filter_date_range
 from monthwise.operators.profiling import event_time_bounds
-from monthwise.operators.rolling import FEATURE_COLUMNS, rolling_month_features
-from monthwise.session import path_exists
-from monthwise.sources.tables import DayTable, RunMetrics
-
-STAGE_DAY = "event_date"
-STAGING_ASSET = "trx"
-FEATURE_ASSET = "fetch_daily_data"
-BY_TYPE_ASSET = f"{FEATURE_ASSET}_by_type"
-# Tables that hold staged transactions, and what splits their days further:
-# the main load, late deliveries by label, and streamed files by batch.
-STAGES = {"trx": (), "deliveries": ("delivery",), "trx_stream": ("batch_id",)}
-
-FEATURE_SCHEMA = T.StructType(
-    [
-        T.StructField("client_id", T.StringType()),
-        T.StructField("event_time", T.DateType()),
-        T.StructField("avg_amount", T.DoubleType()),
-        T.StructField("sum_amount", T.DoubleType()),
-        T.StructField("txn_count", T.LongType()),
-    ]
-)
-
-FEATURE_BY_TYPE_SCHEMA = T.StructType(
-    [
-        T.StructField("client_id", T.StringType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("event_time", T.DateType()),
-        T.StructField("avg_amount", T.DoubleType()),
-        T.StructField("sum_amount", T.DoubleType()),
-        T.StructField("txn_count", T.LongType()),
-    ]
-)
-
-RUN_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("asset", T.StringType()),
-        T.StructField("partition_start", T.StringType()),
-        T.StructField("partition_end", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("started_at", T.TimestampNTZType()),
-        T.StructField("finished_at", T.TimestampNTZType()),
-        T.StructField("row_count", T.LongType()),
-    ]
+from monthwise.operators.rolling import FEATURE_COLUMNS, features_from_partials, rolling_month_features
+from monthwise.plans.store import (
+    BY_TYPE_ASSET,
+    FEATURE_ASSET,
+    FEATURE_BY_TYPE_SCHEMA,
+    FEATURE_SCHEMA,
+    RUN_LOG_SCHEMA,
+    STAGE_DAY,
+    STAGING_ASSET,
+    FeatureStore,
+    staged_frame,
+    staged_ranges,
+    staged_transactions,
+    utc_now,
 )
-
-
-@dataclass(frozen=True)
-class FeatureStore:
-    """Locations of the tables one pipeline owns, all under ``root``."""
-
-    root: str
-
-    def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}"
-
-    def features(self, spark: SparkSession) -> DayTable:
-        return DayTable(spark, self.path("features"), FEATURE_SCHEMA, "event_time").ensure()
-
-    def features_by_type(self, spark: SparkSession) -> DayTable:
-        return DayTable(spark, self.path("features_by_type"), FEATURE_BY_TYPE_SCHEMA, "event_time").ensure()
-
-    def staging(self, spark: SparkSession, like: DataFrame | None = None, dataset: str = "trx") -> DayTable:
-        """A dataset's staging table, created with the source's schema if absent.
-
-        Without ``like`` the table must already exist.
-        """
-        path = self.path(dataset)
-        if like is not None:
-            return DayTable.like(spark, path, like, STAGE_DAY)
-        found = DayTable.existing(spark, path, STAGE_DAY)
-        if found is None:
-            raise ValueError(f"nothing is staged at {path}")
-        return found
-
-    def stages(self, spark: SparkSession) -> list[DayTable]:
-        """All tables of staged transactions: what features are computed from."""
-        found = (DayTable.existing(spark, self.path(name), STAGE_DAY, extra_partitions=split) for name, split in STAGES.items())
-        return [table for table in found if table]
-
-    def feature_tables(self, spark: SparkSession) -> list[tuple[str, DayTable, tuple[str, ...]]]:
-        """The feature tables to keep right, with their asset and keys.
-
-        The per-type table is one of them once it exists.
-        """
-        tables = [(FEATURE_ASSET, self.features(spark), (CLIENT,))]
-        if DayTable.existing(spark, self.path("features_by_type"), "event_time"):
-            tables.append((BY_TYPE_ASSET, self.features_by_type(spark), (CLIENT, EVENT_TYPE)))
-        return tables
-
-    def run_log_path(self) -> str:
-        return self.path("runs")
-
-    def read_run_log(self, spark: SparkSession) -> DataFrame:
-        """The store's run records; empty before the first run wrote one."""
-        if not path_exists(spark, self.run_log_path()):
-            return spark.createDataFrame([], RUN_LOG_SCHEMA)
-        return spark.read.schema(RUN_LOG_SCHEMA).parquet(self.run_log_path())
-
-    def record_run(self, spark: SparkSession, asset: str, metrics: RunMetrics, started: dt.datetime) -> None:
-        """Append one successful run record to the store's run log."""
-        self.record_runs(spark, asset, [(metrics.partition_start, metrics.partition_end, metrics.row_count)], started)
-
-    def record_runs(self, spark: SparkSession, asset: str, ranges: Sequence[tuple[str, str, int]], started: dt.datetime) -> None:
-        """Append a successful run record for each range of days, in one write."""
-        if not ranges:
-            return
-        records = [(uuid.uuid4().int >> 65, asset, first, last, "SUCCESS", started, utc_now(), rows) for first, last, rows in ranges]
-        spark.createDataFrame(records, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.run_log_path())
-
-
-def utc_now() -> dt.datetime:
-    return dt.datetime.fromtimestamp(time.time(), dt.timezone.utc).replace(tzinfo=None)
-
-
-def staged_frame(source: DataFrame, time_col: str = EVENT_TIME) -> DataFrame:
-    """Source rows plus the derived day column the staging table is split by."""
-    return source.withColumn(STAGE_DAY, event_day(time_col))
+from monthwise.plans.totals import partials_of, refresh_totals
+from monthwise.sources.tables import DayTable, RunMetrics
 
 
 def ingest(
@@ -162,34 +53,22 @@ def ingest(
     """Stage source rows dated in ``[start, end]``, replacing that range.
 
     All source columns are kept unchanged, duplicates included; undated rows
-    are not staged. The staging table (one per dataset) takes the source
-    schema on first use.
+    are not staged. The staging table (one per dataset) takes the source's
+    columns on first use and those that the source gains later; columns that
+    the source has lost stay and are null in new rows.
     """
     started = utc_now()
     first, last = check_range(start, end)
     staged = staged_frame(filter_date_range(source, first, last, time_col), time_col)
     target = store.staging(spark, source, dataset)
-    metrics = target.replace_range(staged, first, last)
+    staged, added = target.fit(staged)
+    metrics = replace(target.replace_range(staged, first, last), columns_added=added)
+    if dataset == STAGING_ASSET:
+        refresh_totals(spark, store, {*metrics.days_written, *metrics.days_emptied})
     store.record_run(spark, dataset, metrics, started)
     return metrics
 
 
-def staged_transactions(tables: DayTable | Sequence[DayTable], start, end) -> DataFrame:
-    """Normalized staged rows for ``[start - 30 days, end]``, pruned by day."""
-    first, last = check_range(start, end)
-    return staged_ranges(tables, [(lookback_start(first), last)])
-
-
-def staged_ranges(tables: DayTable | Sequence[DayTable], ranges: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
-    """Normalized staged rows of several date ranges; only their days are read.
-
-    Several staging tables (e.g. late deliveries beside the main load) are
-    read as one stage.
-    """
-    tables = [tables] if isinstance(tables, DayTable) else list(tables)
-    return reduce(DataFrame.unionByName, (normalize_transactions(t.read_ranges(ranges), day_col=STAGE_DAY) for t in tables))
-
-
 def feature_rows(
     staged: DataFrame, start, end, keys: Sequence[str] = (CLIENT,)
 ) -> DataFrame:
@@ -207,25 +86,40 @@ def materialize_features(
 ) -> RunMetrics:
     """Compute features of ``[start, end]`` from all staged rows and store them.
 
-    Reads staged days ``[start - 30, end]`` only. Replaces the range in the
-    feature table; days of the range with no rows are emptied.
+    Reads the days ``[start - 30, end]`` only: their stored totals if the store
+    keeps them and no ``staging`` is given, else their staged rows. Replaces the
+    range in the feature table; days of the range with no rows are emptied.
     """
     started = utc_now()
     first, last = check_range(start, end)
-    staging = staging if staging is not None else store.stages(spark)
     keys = (CLIENT, EVENT_TYPE) if by_type else (CLIENT,)
     target = store.features_by_type(spark) if by_type else store.features(spark)
-    rows = feature_rows(staged_transactions(staging, first, last), first, last, keys)
+    totals = store.totals(spark) if staging is None else None
+    if totals:
+        if not totals.days():
+            refresh_totals(spark, store, ())
+        rows = features_from_partials(partials_of(totals.read(lookback_start(first), last), keys), keys, first, last)
+    else:
+        staged = staged_transactions(staging if staging is not None else store.stages(spark), first, last)
+        rows = feature_rows(staged, first, last, keys)
     metrics = target.replace_range(rows, first, last, spread=True)
     store.record_run(spark, BY_TYPE_ASSET if by_type else FEATURE_ASSET, metrics, started)
     return metrics
 
 
 def run_daily(spark: SparkSession, source: DataFrame, store: FeatureStore, day) -> tuple[RunMetrics, RunMetrics]:
-    """Daily mode: stage one day, then compute and store that day's features."""
+    """Daily mode: stage one day, then compute and store that day's features.
+
+    Every feature table of the store gets the day. Returns the metrics of the
+    staging step and of the per-client table.
+    """
     staged = ingest(spark, source, store, day, day)
-    features = materialize_features(spark, store, day, day)
-    return staged, features
+    return staged, materialize_all(spark, store, day, day)
+
+
+def materialize_all(spark: SparkSession, store: FeatureStore, start, end) -> RunMetrics:
+    """``materialize_features`` for every feature table; returns the per-client one's metrics."""
+    return [materialize_features(spark, store, start, end, by_type=EVENT_TYPE in keys) for _, _, keys in store.feature_tables(spark)][0]
 
 
 def default_bounds(source: DataFrame, time_col: str = EVENT_TIME) -> tuple[dt.date, dt.date] | None:
@@ -239,7 +133,7 @@ def default_bounds(source: DataFrame, time_col: str = EVENT_TIME) -> tuple[dt.da
 def run_backfill(
     spark: SparkSession, source: DataFrame, store: FeatureStore, start=None, end=None
 ) -> tuple[RunMetrics, RunMetrics] | None:
-    """Backfill mode: one staging write and one feature write for a whole range.
+    """Backfill mode: one staging write and one write of each feature table for a whole range.
 
     Bounds default to the source's earliest and latest event dates; with no
     dated rows there is nothing to do.
@@ -252,8 +146,7 @@ def run_backfill(
         end = end if end is not None else bounds[1]
     first, last = check_range(start, end)
     staged = ingest(spark, source, store, first, last)
-    features = materialize_features(spark, store, first, last)
-    return staged, features
+    return staged, materialize_all(spark, store, first, last)
 
 
 def describe(metrics: RunMetrics) -> dict:
@@ -263,10 +156,12 @@ def describe(metrics: RunMetrics) -> dict:
         "partition_end": metrics.partition_end,
         "row_count": metrics.row_count,
         "table": metrics.table,
+        "columns_added": list(metrics.columns_added),
     }
 
 
 __all__ = [
+    "BY_TYPE_ASSET",
     "FEATURE_ASSET",
     "FEATURE_BY_TYPE_SCHEMA",
     "FEATURE_COLUMNS",
@@ -278,8 +173,12 @@ __all__ = [
     "default_bounds",
     "describe",
     "ingest",
+    "materialize_all",
     "materialize_features",
     "run_backfill",
     "run_daily",
+    "staged_frame",
+    "staged_ranges",
     "staged_transactions",
+    "utc_now",
 ]

@@ -16,12 +16,17 @@ The days written and their rows are observed after the last shuffle of the
 write itself, so no extra pass over the data is needed and a repeated map task
 counts once. The result is repeatable, not atomic across
 days: after a failure, re-run the range.
+
+A table can take on columns that a source gains, and wider types. Files written
+before stay as they are; their rows read as null in new columns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -44,6 +49,14 @@ class RunMetrics:
     table: str
     days_written: tuple[dt.date, ...] = ()
     days_emptied: tuple[dt.date, ...] = ()
+    columns_added: tuple[str, ...] = ()
+
+
+# Types whose values the second type holds exactly, also when read from old files.
+WIDER = {
+    ("tinyint", "smallint"), ("tinyint", "int"), ("tinyint", "bigint"), ("smallint", "int"), ("smallint", "bigint"), ("int", "bigint"),
+    ("tinyint", "double"), ("smallint", "double"), ("int", "double"), ("float", "double"),
+}
 
 
 def _quote(name: str) -> str:
@@ -156,6 +169,9 @@ class DayTable:
             schema = spark.table(probe.name).schema
         elif not path_exists(spark, path):
             return None
+        elif path_exists(spark, probe._grown_path):
+            versions = spark.read.parquet(probe._grown_path)
+            schema = T.StructType.fromJson(json.loads(versions.orderBy(F.desc("noted")).first()["schema"]))
         else:
             try:
                 schema = spark.read.parquet(path).schema
@@ -195,13 +211,58 @@ class DayTable:
             found = {d for d in found if first <= d <= last}
         return sorted(found)
 
+    # ----------------------------------------------------------------- schema
+    @property
+    def _grown_path(self) -> str:
+        """Where the columns are noted once they differ from those of the first files."""
+        return f"{self.path}_columns"
+
+    def fit(self, frame: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+        """Make table and frame fit each other, losing no column of either.
+
+        The table takes on the frame's new columns and wider types. Columns that
+        the frame lacks are null in it. Returns the frame and the names of the
+        table's new columns. A column whose type conflicts with the stored one is
+        an error, and then nothing has changed.
+        """
+        self.ensure()
+        stored = {f.name.lower(): f for f in self.schema}
+        added, wider, conflicts = [], {}, []
+        for field in frame.schema:
+            own = stored.get(field.name.lower())
+            if own is None:
+                added.append(T.StructField(field.name, field.dataType))
+                continue
+            types = own.dataType.simpleString(), field.dataType.simpleString()
+            if types in WIDER:
+                wider[own.name] = field.dataType
+            elif types[0] != types[1] and types[::-1] not in WIDER:
+                conflicts.append(f"{own.name} is {types[0]}, not {types[1]}")
+        if conflicts:
+            raise ValueError(f"columns conflict with those of {self.path}: {'; '.join(conflicts)}")
+        if added or wider:
+            self._redefine(T.StructType([T.StructField(f.name, wider.get(f.name, f.dataType)) for f in self.schema] + added))
+        lacking = {f.name: F.lit(None).cast(f.dataType) for f in self.schema if f.name.lower() not in {c.lower() for c in frame.columns}}
+        return frame.withColumns(lacking), tuple(f.name for f in added)
+
+    def _redefine(self, schema: T.StructType) -> None:
+        """Give the table other columns. Its files are not touched."""
+        noted = self.spark.createDataFrame([(time.time_ns(), schema.json())], "noted long, schema string")
+        noted.coalesce(1).write.mode("append").parquet(self._grown_path)
+        # The catalog holds a definition only; dropping it leaves the files where they are.
+        self.spark.sql(f"DROP TABLE {_quote(self.name)}")
+        self.schema, self._ready = schema, False
+        self.ensure()
+
     # ----------------------------------------------------------------- writes
     def _align(self, frame: DataFrame) -> DataFrame:
-        """Select the table's columns by name, cast to the table's types."""
-        available = set(frame.columns)
-        missing = [f.name for f in self.schema.fields if f.name not in available]
-        if missing:
-            raise ValueError(f"frame lacks table columns {missing}")
+        """Select the table's columns by name, cast to the table's types.
+
+        Frame and table must have the same columns; ``fit`` sees to that.
+        """
+        own, given = ({c.lower() for c in columns} for columns in (self.schema.names, frame.columns))
+        if own != given:
+            raise ValueError(f"frame lacks columns {sorted(own - given)} and has unknown ones {sorted(given - own)}")
         return frame.select(
             *[F.col(name).cast(self.schema[name].dataType).alias(name) for name in self.storage_order]
         )

@@ -30,14 +30,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.functions.dates import check_range, event_day
 from monthwise.functions.transactions import EVENT_TIME
-from monthwise.plans.pipeline import STAGE_DAY, STAGING_ASSET, FeatureStore, utc_now
 from monthwise.plans.recovery import affected_by, by_range, counts_by_day, refresh_features
+from monthwise.plans.store import BATCH, STAGE_DAY, STAGING_ASSET, FeatureStore, staged_frame, utc_now
+from monthwise.plans.totals import refresh_totals
 from monthwise.session import session_conf
-from monthwise.sources.tables import DayTable
+from monthwise.sources.tables import DayTable, RunMetrics
 from monthwise.streaming.sources import LandingSource, landing_stream
 
-BATCH = "batch_id"
-
 
 def _start(
     frame: DataFrame,
@@ -61,14 +60,19 @@ def stream_staging_table(spark: SparkSession, store: FeatureStore, schema: T.Str
         T.StructField(STAGE_DAY, T.DateType()),
         T.StructField(BATCH, T.LongType()),
     ]
-    return DayTable(spark, store.path(name), T.StructType(fields), STAGE_DAY, extra_partitions=(BATCH,)).ensure()
+    path = store.path(name)
+    found = DayTable.existing(spark, path, STAGE_DAY, extra_partitions=(BATCH,))
+    return found or DayTable(spark, path, T.StructType(fields), STAGE_DAY, extra_partitions=(BATCH,)).ensure()
 
 
-def _stage_batch(batch: DataFrame, batch_id: int, stage: DayTable, time_col: str, start=None, end=None):
-    dated = batch.where(F.col(time_col).isNotNull()).withColumn(STAGE_DAY, event_day(time_col))
+def _stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: FeatureStore, stage: DayTable, time_col: str, start=None, end=None) -> RunMetrics:
+    dated = staged_frame(batch, time_col).where(F.col(STAGE_DAY).isNotNull())
     if start is not None:
         dated = dated.where(F.col(STAGE_DAY).between(F.lit(start), F.lit(end)))
-    return stage.replace_days(dated.withColumn(BATCH, F.lit(batch_id).cast("long")))
+    rows, _ = stage.fit(dated.withColumn(BATCH, F.lit(batch_id).cast("long")))
+    staged = stage.replace_days(rows)
+    refresh_totals(spark, store, staged.days_written)
+    return staged
 
 
 def _quarantine_batch(batch: DataFrame, batch_id: int, path: str, time_col: str) -> None:
@@ -92,7 +96,7 @@ def stream_ingest(
     quarantine = store.path("quarantine_stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _stage_batch(batch, batch_id, stage, time_col)
+        _stage_batch(spark, batch, batch_id, store, stage, time_col)
         _quarantine_batch(batch, batch_id, quarantine, time_col)
 
     stream = landing_stream(spark, sources, schema, files_per_batch)
@@ -121,7 +125,7 @@ def stream_refresh_features(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         started = utc_now()
-        staged = _stage_batch(batch, batch_id, stage, time_col, first, last)
+        staged = _stage_batch(spark, batch, batch_id, store, stage, time_col, first, last)
         rows = stage.read().where(F.col(BATCH) == batch_id).groupBy(STAGE_DAY).agg(F.count(F.lit(1)).alias("row_count"))
         store.record_runs(spark, STAGING_ASSET, by_range(staged.days_written, counts_by_day(rows, STAGE_DAY)), started)
         refresh_features(spark, store, affected_by(staged.days_written, first, last))

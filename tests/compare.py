@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-LANDING_TABLES = ("trx", "trx_late", "geo", "dialog", "runs")
+LANDING_TABLES = ("trx", "trx_late", "trx_reexport", "geo", "dialog", "targets", "erasures", "runs")
 
 REL_TOL = 1e-9
 ABS_TOL = 1e-6
@@ -20,6 +21,8 @@ def duckdb_rows(sql: str, sf_dir: str) -> pd.DataFrame:
     """Run expected-result SQL over the landing tables of ``sf_dir`` registered as views."""
     con = duckdb.connect()
     for table in LANDING_TABLES:
+        if not os.path.exists(f"{sf_dir}/{table}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf_dir}/{table}.parquet')")
     return con.execute(sql).df()
 

@@ -38,7 +38,7 @@ def test_staged_reads_prune_day_partitions(spark, scratch, small_dir):
     staged = pipeline.staged_transactions(store.staging(spark), "2022-12-31", "2022-12-31")
     plan = _plan(staged)
     partition_filters = plan.split("PartitionFilters: [", 1)[1].split("], PushedFilters", 1)[0]
-    assert "event_date" in partition_filters and "2022-12-01" in partition_filters
+    assert "staged_day" in partition_filters and "2022-12-01" in partition_filters
     assert "ReadSchema: struct<client_id:string,amount:float,event_type:int>" in plan
 
 
