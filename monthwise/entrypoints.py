@@ -25,8 +25,8 @@ from monthwise.functions.dates import (
     lookback_start,
 )
 from monthwise.functions.transactions import CLIENT, EVENT_TIME, EVENT_TYPE, normalize_transactions
-from monthwise.operators import activity, daily, dense, late, profiling, rolling, runlog
-from monthwise.plans import pipeline, recovery, totals
+from monthwise.operators import active_sketches, activity, daily, dense, known_before, late, profiling, rolling, runlog
+from monthwise.plans import erasure, pipeline, recovery, totals
 from monthwise.plans.quality import quarantine_dropped_rows
 from monthwise.plans.store import FeatureStore
 from monthwise.session import fresh_location
@@ -399,6 +399,37 @@ def resync_changed_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.features(spark).read().where(F.col(EVENT_TIME).isin(done["recomputed"]))
 
 
+def trailing_active_clients(spark: SparkSession, sf_dir: str, start=DAILY_CALENDAR_START, end=DAILY_CALENDAR_END) -> DataFrame:
+    """Approximate number of clients in each calendar day's trailing month,
+    from stored daily sketches."""
+    path = fresh_location(spark, "active_sketches")
+    active_sketches.store_sketches(_trx(spark, sf_dir), path)
+    return active_sketches.trailing_active_clients(spark, path, start, end)
+
+
+def point_in_time_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each label with the client's last features known before it was decided,
+    late deliveries counting from when they arrived."""
+    late_file = read_landing(spark, sf_dir, "trx_late")
+    late_rows = normalize_transactions(late_file, extra=("delivered_at",)).withColumnRenamed("delivered_at", "known_at")
+    rows = _rows(spark, sf_dir).withColumn("known_at", F.lit(None).cast("timestamp_ntz")).unionByName(late_rows)
+    inside = rows.where(F.col(EVENT_TIME).between(*(F.lit(day) for day in CALENDAR)))
+    return known_before.features_known_before(read_landing(spark, sf_dir, "targets"), inside)
+
+
+def erase_clients(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage all datasets and features, erase the clients who asked for it, then
+    add the late delivery; returns all rows that are staged."""
+    store = FeatureStore(fresh_location(spark, "erase_clients"), by_type=True)
+    for dataset in ("trx", "geo", "dialog"):
+        pipeline.ingest(spark, read_landing(spark, sf_dir, dataset), store, *CALENDAR, dataset=dataset)
+    pipeline.materialize_all(spark, store, *CALENDAR)
+    erasure.erase_clients(spark, store, read_landing(spark, sf_dir, "erasures"))
+    recovery.stage_late_delivery(spark, read_landing(spark, sf_dir, "trx_late"), store, *CALENDAR, delivery="late")
+    staged = [("trx", table) for table in store.stages(spark)] + [(name, store.staging(spark, dataset=name)) for name in ("geo", "dialog")]
+    return reduce(DataFrame.unionByName, (table.read().select(F.lit(name).alias("dataset"), CLIENT, EVENT_TIME, "fold") for name, table in staged))
+
+
 def dropped_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the transactions calendar jobs never stage; return them."""
     stored, _ = quarantine_dropped_rows(spark, _trx(spark, sf_dir), fresh_location(spark, "quarantine"), *CALENDAR)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ def normalize_transactions(
     amount_col: str = AMOUNT,
     type_col: str = EVENT_TYPE,
     day_col: str | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Project the four modelled columns with their working types.
+    """Project the four modelled columns with their working types, and ``extra`` ones as they are.
 
     ``event_time`` becomes the row's DATE (or is taken from ``day_col`` when the
     caller already holds it, e.g. a day partition column), ``amount`` a DOUBLE
@@ -41,6 +44,7 @@ def normalize_transactions(
         day.alias(EVENT_TIME),
         F.col(amount_col).cast("double").alias(AMOUNT),
         F.col(type_col).cast("string").alias(EVENT_TYPE),
+        *extra,
     ).where(F.col(EVENT_TIME).isNotNull())
 
 

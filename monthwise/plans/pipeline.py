@@ -59,7 +59,7 @@ def ingest(
     """
     started = utc_now()
     first, last = check_range(start, end)
-    staged = staged_frame(filter_date_range(source, first, last, time_col), time_col)
+    staged = store.admitted(filter_date_range(source, first, last, time_col), time_col)
     target = store.staging(spark, source, dataset)
     staged, added = target.fit(staged)
     metrics = replace(target.replace_range(staged, first, last), columns_added=added)

@@ -125,6 +125,20 @@ class FeatureStore:
             tables.append((BY_TYPE_ASSET, self.features_by_type(spark), (CLIENT, EVENT_TYPE)))
         return tables
 
+    def erased_path(self) -> str:
+        return self.path("erased_clients")
+
+    def erased(self, spark: SparkSession) -> DataFrame:
+        """Clients whose rows must not be stored."""
+        return spark.read.schema(f"{CLIENT} string").parquet(self.erased_path()).distinct()
+
+    def admitted(self, source: DataFrame, time_col: str = EVENT_TIME) -> DataFrame:
+        """Source rows as they are staged: with their day, and without erased clients."""
+        rows, spark = staged_frame(source, time_col), source.sparkSession
+        if CLIENT not in source.columns or not path_exists(spark, self.erased_path()):
+            return rows
+        return rows.join(self.erased(spark), CLIENT, "left_anti").select(*(rows[f"`{c}`"] for c in rows.columns))
+
     def run_log_path(self) -> str:
         return self.path("runs")
 

@@ -387,6 +387,31 @@ class DayTable:
             self._empty_day(day, **{column: value})
         return replace(done, days_emptied=emptied)
 
+    def remove_matching(self, keys: DataFrame) -> int:
+        """Remove all rows that equal a row of ``keys`` in its columns; return their number.
+
+        Only partitions that hold such rows are written again. What stays of them
+        is first written beside the table, so a run that stops halfway loses nothing.
+        """
+        self.ensure()
+        parts = list(self._partition_cols)
+        counts = self.spark.table(self.name).join(keys, keys.columns, "left_semi").groupBy(*parts).count().collect()
+        if not counts:
+            return 0
+        days = sorted({row[self.day_col] for row in counts})
+        # One entry for each day, and each delivery or batch of it.
+        touched = self.spark.createDataFrame([tuple(row)[:-1] for row in counts], self.spark.table(self.name).select(*parts).schema)
+        held = self.spark.table(self.name).where(F.col(self.day_col).isin(days)).join(F.broadcast(touched), parts, "left_semi")
+        beside = f"{self.path}_kept/{time.time_ns()}"
+        held.join(keys, keys.columns, "left_anti").write.parquet(beside)
+        kept = self.spark.read.schema(held.schema).parquet(beside)
+        self._write(self._align(kept), overwrite=True)
+        left = {tuple(row) for row in kept.select(*parts).distinct().collect()}
+        for row in counts:
+            if tuple(row)[:-1] not in left:
+                self._empty_day(row[self.day_col], **{c: row[c] for c in self.extra_partitions})
+        return sum(row["count"] for row in counts)
+
     def append(self, frame: DataFrame) -> RunMetrics:
         """Append rows by name, coercing to the table's types."""
         self.ensure()

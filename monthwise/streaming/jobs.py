@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from monthwise.functions.dates import check_range, event_day
 from monthwise.functions.transactions import EVENT_TIME
 from monthwise.plans.recovery import affected_by, by_range, counts_by_day, refresh_features
-from monthwise.plans.store import BATCH, STAGE_DAY, STAGING_ASSET, FeatureStore, staged_frame, utc_now
+from monthwise.plans.store import BATCH, STAGE_DAY, STAGING_ASSET, FeatureStore, utc_now
 from monthwise.plans.totals import refresh_totals
 from monthwise.session import session_conf
 from monthwise.sources.tables import DayTable, RunMetrics
@@ -66,7 +66,7 @@ def stream_staging_table(spark: SparkSession, store: FeatureStore, schema: T.Str
 
 
 def _stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: FeatureStore, stage: DayTable, time_col: str, start=None, end=None) -> RunMetrics:
-    dated = staged_frame(batch, time_col).where(F.col(STAGE_DAY).isNotNull())
+    dated = store.admitted(batch, time_col).where(F.col(STAGE_DAY).isNotNull())
     if start is not None:
         dated = dated.where(F.col(STAGE_DAY).between(F.lit(start), F.lit(end)))
     rows, _ = stage.fit(dated.withColumn(BATCH, F.lit(batch_id).cast("long")))
