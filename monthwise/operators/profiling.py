@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import (
@@ -168,23 +168,50 @@ def active_clients(
     return rows.groupBy(name).agg(measure.cast("long").alias("active_clients"))
 
 
+PERCENTS = (5, 25, 50, 75, 95)
+
+
+def _ordered_bucket(value: Column) -> Column:
+    """A whole number that never falls as the value rises; neighbours differ by 0.05 %."""
+    size = F.floor(F.log(F.abs(value)) * 2048) + (1 << 21)
+    most = F.lit(1 << 23)
+    return (
+        F.when(F.isnan(value) | (value == float("inf")), most)
+        .when(value == float("-inf"), -most)
+        .when(value == 0, 0)
+        .otherwise(F.signum(value).cast("long") * size)
+    )
+
+
 def feature_distribution(features: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
     """Per period and feature, how many values there are and their quantiles.
 
     A quantile is the smallest value that at least its share of the values do
-    not exceed. Equal values are counted before they are ordered.
+    not exceed. Values are counted by narrow ranges first. Running totals over
+    these tell which range holds each quantile, and only the values in there
+    are put in order: no task sorts all values of a period.
     """
     values = features.select(period, F.posexplode(F.array(*(F.col(c).cast("double") for c in columns))).alias("_at", "value"))
-    counts = values.groupBy(period, "_at", "value").agg(F.count(F.lit(1)).alias("_n")).withColumn("_n", F.when(F.col("value").isNotNull(), F.col("_n")).otherwise(0))
+    values = values.withColumn("_bucket", _ordered_bucket(F.col("value")))
     group = Window.partitionBy(period, "_at")
-    ranked = counts.withColumns({"_upto": F.sum("_n").over(group.orderBy(F.col("value").asc_nulls_first())), "_all": F.sum("_n").over(group)})
-    shares = [
-        F.min(F.when(F.col("value").isNotNull() & (100 * F.col("_upto") >= percent * F.col("_all")), F.col("value"))).alias(f"p{percent:02d}")
-        for percent in (5, 25, 50, 75, 95)
-    ]
-    found = ranked.groupBy(period, "_at").agg(F.sum("_n").cast("long").alias("n_clients"), *shares)
-    name = F.get(F.array(*(F.lit(c) for c in columns)), F.col("_at"))
-    return found.select(period, name.alias("feature"), "n_clients", "p05", "p25", "p50", "p75", "p95")
+    ranges = values.groupBy(period, "_at", "_bucket").agg(F.count("value").alias("_n"))
+    ranges = ranges.withColumns({"_upto": F.sum("_n").over(group.orderBy("_bucket")), "_all": F.sum("_n").over(group)})
+    # The place in the order, from 1, of each quantile's value.
+    places = F.array(*(F.struct(F.lit(p).alias("percent"), F.ceil(F.col("_all") * p / 100).alias("place")) for p in PERCENTS))
+    before = F.col("_upto") - F.col("_n")
+    wanted = ranges.select(period, "_at", "_bucket", before.alias("_before"), F.inline(places)).where("_bucket is not null and place > _before and place <= _upto")
+
+    asked = wanted.select(period, "_at", "_bucket").distinct()
+    same = [F.col(f"v.{c}").eqNullSafe(F.col(f"w.{c}")) for c in (period, "_at", "_bucket")]
+    near = values.alias("v").join(asked.alias("w"), same, "left_semi").groupBy(period, "_at", "_bucket", "value").agg(F.count(F.lit(1)).alias("_n"))
+    near = near.withColumn("_upto", F.sum("_n").over(Window.partitionBy(period, "_at", "_bucket").orderBy("value")))
+    reached = wanted.alias("w").join(near.alias("v"), [*same, F.col("v._upto") >= F.col("place") - F.col("_before")])
+    found = reached.groupBy(f"w.{period}", "w._at").agg(*(F.min(F.when(F.col("percent") == p, F.col("value"))).alias(f"p{p:02d}") for p in PERCENTS))
+
+    counts = ranges.groupBy(period, "_at").agg(F.sum("_n").cast("long").alias("n_clients"))
+    name = F.get(F.array(*(F.lit(c) for c in columns)), F.col("c._at"))
+    both = [F.col(f"c.{c}").eqNullSafe(F.col(f"f.{c}")) for c in (period, "_at")]
+    return counts.alias("c").join(found.alias("f"), both, "left").select(f"c.{period}", name.alias("feature"), "n_clients", *(f"p{p:02d}" for p in PERCENTS))
 
 
 def duplicate_rows_report(df: DataFrame, columns: Sequence[str] | None = None, time_col: str = EVENT_TIME) -> DataFrame:

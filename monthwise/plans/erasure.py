@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.functions.transactions import CLIENT
-from monthwise.plans.store import STAGE_DAY, STAGES, FeatureStore
+from monthwise.plans.store import STAGE_DAY, STAGING_ASSET, FeatureStore
 from monthwise.sources.tables import DayTable
 
 OTHER_DATASETS = ("geo", "dialog")
@@ -19,11 +19,20 @@ OTHER_DATASETS = ("geo", "dialog")
 def erase_clients(spark: SparkSession, store: FeatureStore, clients: DataFrame) -> dict[str, int]:
     """Remove all stored rows of the clients in ``clients.client_id``.
 
-    Null ids erase nothing. Returns how many rows each table has lost.
+    Null ids erase nothing. Returns how many rows each dataset and feature table
+    has lost.
     """
     noted = clients.select(CLIENT).where(f"{CLIENT} is not null").distinct()
     noted.write.mode("append").parquet(store.erased_path())
     erased = store.erased(spark)
-    found = {name: DayTable.existing(spark, store.path(name), STAGE_DAY, extra_partitions=STAGES.get(name, ())) for name in (*STAGES, *OTHER_DATASETS)}
-    found |= {"totals": store.totals(spark)} | {asset: table for asset, table, _ in store.feature_tables(spark)}
-    return {name: table.remove_matching(erased) for name, table in found.items() if table}
+    others = {name: DayTable.existing(spark, store.path(name), STAGE_DAY) for name in OTHER_DATASETS}
+    tables = [(STAGING_ASSET, table) for table in store.stages(spark)] + [(name, table) for name, table in others.items() if table]
+    tables += [(asset, table) for asset, table, _ in store.feature_tables(spark)]
+    removed: dict[str, int] = {}
+    for name, table in tables:
+        removed[name] = removed.get(name, 0) + table.remove_matching(erased)
+    # Copies that are no longer read, and totals, hold the same rows again.
+    for table in (*store.streamed(spark).ever_used(), store.totals(spark)):
+        if table:
+            table.remove_matching(erased)
+    return removed

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from monthwise.functions.dates import check_range, event_day, lookback_start
 from monthwise.functions.transactions import CLIENT, EVENT_TIME, EVENT_TYPE, normalize_transactions
 from monthwise.session import path_exists
+from monthwise.sources.batches import BatchedTable
 from monthwise.sources.tables import DayTable, RunMetrics
 
 # Columns that staging adds to a source's own. A source must not have them.
@@ -22,9 +23,6 @@ STAGE_DAY, DELIVERY, BATCH = "staged_day", "staged_delivery", "staged_batch"
 STAGING_ASSET = "trx"
 FEATURE_ASSET = "fetch_daily_data"
 BY_TYPE_ASSET = f"{FEATURE_ASSET}_by_type"
-# Tables that hold staged transactions, and what splits their days further:
-# the main load, late deliveries by label, and streamed files by batch.
-STAGES = {"trx": (), "deliveries": (DELIVERY,), "trx_stream": (BATCH,)}
 
 FEATURE_SCHEMA = T.StructType(
     [
@@ -114,9 +112,16 @@ class FeatureStore:
         return found
 
     def stages(self, spark: SparkSession) -> list[DayTable]:
-        """All tables of staged transactions: what features are computed from."""
-        found = (DayTable.existing(spark, self.path(name), STAGE_DAY, extra_partitions=split) for name, split in STAGES.items())
-        return [table for table in found if table]
+        """All tables of staged transactions: what features are computed from.
+
+        The main load, late deliveries by label, and streamed files by batch.
+        """
+        found = (DayTable.existing(spark, self.path(name), STAGE_DAY, extra_partitions=split) for name, split in (("trx", ()), ("deliveries", (DELIVERY,))))
+        return [table for table in found if table] + self.streamed(spark).parts()
+
+    def streamed(self, spark: SparkSession) -> BatchedTable:
+        """Transactions that a stream has staged."""
+        return BatchedTable(spark, self.path("trx_stream"), STAGE_DAY, BATCH)
 
     def feature_tables(self, spark: SparkSession) -> list[tuple[str, DayTable, tuple[str, ...]]]:
         """The feature tables to keep right, with their asset and keys."""

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthwise.functions.dates import check_range
-from monthwise.session import path_exists
+from monthwise.session import path_exists, remove_folder
 
 
 @dataclass(frozen=True)
@@ -410,6 +410,7 @@ class DayTable:
         for row in counts:
             if tuple(row)[:-1] not in left:
                 self._empty_day(row[self.day_col], **{c: row[c] for c in self.extra_partitions})
+        remove_folder(self.spark, beside)
         return sum(row["count"] for row in counts)
 
     def append(self, frame: DataFrame) -> RunMetrics:

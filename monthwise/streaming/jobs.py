@@ -7,7 +7,7 @@ taken once.
 
 * ``stream_ingest``: stages each micro-batch into a staging table split by
   day and batch id, so a replayed batch overwrites its own rows and never a
-  day's earlier rows; undated rows go to a quarantine table split by batch.
+  day's earlier rows; finished batches are packed now and then; undated rows go to a quarantine table split by batch.
 * ``stream_refresh_features``: stages like ``stream_ingest`` (calendar days
   only), then recomputes the feature days whose trailing month holds a day
   the batch touched, reading the whole stage for their frames.
@@ -22,6 +22,7 @@ overwriting whole results, which makes a replayed batch harmless.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,10 @@ from monthwise.sources.tables import DayTable, RunMetrics
 from monthwise.streaming.sources import LandingSource, landing_stream
 
 
+#: Batches after which finished ones are packed into plain days.
+PACK_EVERY = 100
+
+
 def _start(
     frame: DataFrame,
     handler,
@@ -54,15 +59,13 @@ def _start(
     return writer.start()
 
 
-def stream_staging_table(spark: SparkSession, store: FeatureStore, schema: T.StructType, name: str = "trx_stream") -> DayTable:
-    """The streamed stage: the row schema plus day and batch partitions."""
-    fields = list(schema.fields) + [
-        T.StructField(STAGE_DAY, T.DateType()),
-        T.StructField(BATCH, T.LongType()),
-    ]
-    path = store.path(name)
-    found = DayTable.existing(spark, path, STAGE_DAY, extra_partitions=(BATCH,))
-    return found or DayTable(spark, path, T.StructType(fields), STAGE_DAY, extra_partitions=(BATCH,)).ensure()
+def _open_stage(spark: SparkSession, store: FeatureStore, schema: T.StructType, batch_id: int, pack_every: int) -> DayTable:
+    """Where a batch is staged. Every so many batches, finished ones are packed first."""
+    streamed = store.streamed(spark)
+    if batch_id and batch_id % pack_every == 0:
+        streamed.pack(before=batch_id)
+    added = [T.StructField(STAGE_DAY, T.DateType()), T.StructField(BATCH, T.LongType())]
+    return streamed.batches(T.StructType([*schema.fields, *added]))
 
 
 def _stage_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: FeatureStore, stage: DayTable, time_col: str, start=None, end=None) -> RunMetrics:
@@ -90,12 +93,13 @@ def stream_ingest(
     available_now: bool = True,
     files_per_batch: int | None = None,
     time_col: str = EVENT_TIME,
+    pack_every: int = PACK_EVERY,
 ) -> StreamingQuery:
     """Stage arriving files once each; quarantine undated rows."""
-    stage = stream_staging_table(spark, store, schema)
     quarantine = store.path("quarantine_stream")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        stage = _open_stage(spark, store, schema, batch_id, pack_every)
         _stage_batch(spark, batch, batch_id, store, stage, time_col)
         _quarantine_batch(batch, batch_id, quarantine, time_col)
 
@@ -114,6 +118,7 @@ def stream_refresh_features(
     available_now: bool = True,
     files_per_batch: int | None = None,
     time_col: str = EVENT_TIME,
+    pack_every: int = PACK_EVERY,
 ) -> StreamingQuery:
     """Stage arriving rows of ``[start, end]`` and rewrite every feature day they change.
 
@@ -121,10 +126,10 @@ def stream_refresh_features(
     must not be staged by another job as well.
     """
     first, last = check_range(start, end)
-    stage = stream_staging_table(spark, store, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         started = utc_now()
+        stage = _open_stage(spark, store, schema, batch_id, pack_every)
         staged = _stage_batch(spark, batch, batch_id, store, stage, time_col, first, last)
         rows = stage.read().where(F.col(BATCH) == batch_id).groupBy(STAGE_DAY).agg(F.count(F.lit(1)).alias("row_count"))
         store.record_runs(spark, STAGING_ASSET, by_range(staged.days_written, counts_by_day(rows, STAGE_DAY)), started)
@@ -162,4 +167,5 @@ def stream_daily_coverage(
 
 def read_stream_stage(spark: SparkSession, store: FeatureStore, schema: T.StructType) -> DataFrame:
     """The streamed stage's rows, in the row schema's columns."""
-    return stream_staging_table(spark, store, schema).read().select(*[f.name for f in schema.fields])
+    parts = (table.read().select(*schema.names) for table in store.streamed(spark).parts())
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema))

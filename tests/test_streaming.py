@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthwise.plans import pipeline
+from monthwise.sources.tables import DayTable
 from monthwise.streaming import jobs
 from monthwise.streaming.sources import LandingSource, widened_schema
 from tests.test_rolling_golden import GOLDEN, SCHEMA, ts
@@ -104,3 +105,54 @@ def test_running_coverage_counts_late_rows(spark, scratch, landing):
     counts = {r.day: r.row_count for r in spark.read.parquet(path).collect()}
     assert counts[dt.date(2021, 2, 28)] == 3
     assert sum(counts.values()) == len(GOLDEN) + 1
+
+
+def test_files_depend_on_days_not_on_batches(spark, scratch):
+    """Nine batches for two days, with packing; made-up rows."""
+    kind = "client_id string, event_time timestamp_ntz, amount double, event_type int"
+    schema = T.StructType.fromDDL(kind)
+    store = pipeline.FeatureStore(f"{scratch}/store")
+    for n in range(9):
+        rows = [("a", dt.datetime(2021, 3, 1 + n % 2, 12), float(n), 1)]
+        spark.createDataFrame(rows, kind).coalesce(1).write.parquet(f"{scratch}/landing/file-{n}")
+    source = [LandingSource(f"{scratch}/landing/*", schema=schema)]
+    jobs.stream_ingest(spark, source, schema, store, f"{scratch}/checkpoint", files_per_batch=1, pack_every=4).awaitTermination()
+    staged = jobs.read_stream_stage(spark, store, schema)
+    assert sorted(r.amount for r in staged.collect()) == [float(n) for n in range(9)]
+    assert len(staged.inputFiles()) <= 3
+    assert len(store.stages(spark)) == 2
+
+
+def test_a_replayed_batch_counts_once_after_packing(spark, scratch):
+    table = pipeline.FeatureStore(f"{scratch}/store").streamed(spark)
+    schema = T.StructType.fromDDL("v int, staged_day date, staged_batch long")
+
+    def write(batch: int, *values: int) -> None:
+        table.batches(schema).replace_days(spark.createDataFrame([(v, dt.date(2021, 3, 1), batch) for v in values], schema))
+
+    def held() -> list[int]:
+        return sorted(r.v for part in table.parts() for r in part.read().collect())
+
+    write(0, 1, 2)
+    write(1, 3)
+    write(2, 4)  # this batch stops before it is committed, and comes again
+    assert table.pack(before=2) == 1
+    assert held() == [1, 2, 3]
+    write(2, 4)
+    assert held() == [1, 2, 3, 4]
+
+
+def test_a_packing_that_stops_is_finished_by_the_next_reader(spark, scratch, monkeypatch):
+    store = pipeline.FeatureStore(f"{scratch}/store")
+    schema = T.StructType.fromDDL("v int, staged_day date, staged_batch long")
+    store.streamed(spark).batches(schema).append(spark.createDataFrame([(1, dt.date(2021, 3, 1), 0)], schema))
+
+    def stopped(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as broken:
+        broken.setattr(DayTable, "replace_day_set", stopped)
+        with pytest.raises(InterruptedError):
+            store.streamed(spark).pack(before=1)
+    for _ in range(2):
+        assert [r.v for part in store.streamed(spark).parts() for r in part.read().collect()] == [1]
