@@ -72,5 +72,6 @@ def test_quantiles_put_no_whole_month_in_order(spark):
     """Windows over a month and feature see counts of ranges, not single values."""
     frame = spark.range(1000).select(F.lit("m").alias("month"), F.rand(1).alias("x"))
     plan = feature_distribution(frame, "month", ("x",))._jdf.queryExecution().optimizedPlan().toString()
-    windows = [line.rsplit("], [", 2)[1:] for line in plan.splitlines() if "Window [" in line]
-    assert len(windows) >= 2 and all("_bucket" in parts or "value" not in order for parts, order in windows)
+    windows = [line.split("], [") for line in plan.splitlines() if "Window [" in line]
+    over_values = [parts for parts in windows if "value#" in parts[-1]]
+    assert over_values and all("_bucket#" in parts[-2] for parts in over_values)
