@@ -31,6 +31,8 @@ class Tagger:
             return random.normal(0, 0.2, shape).astype(np.float32)
 
         self.hidden = hidden
+        #: How far a span's labels must beat "none" to count; training sets it.
+        self.margin = np.inf
         self.weights = {"out": draw(2 * hidden, labels), "bias": np.zeros(labels, np.float32), "follow": np.zeros((labels, labels), np.float32)}
         for side in ("fore", "back"):
             self.weights |= {f"{side}_in": draw(CHARACTERS, 4 * hidden), f"{side}_own": draw(hidden, 4 * hidden)}

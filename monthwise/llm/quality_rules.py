@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 #: White space between words, and what counts as a symbol.
 BLANKS = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Frequent words of running text in English, German, French and Spanish.
+#: Languages whose texts are held to their share of stop words.
+LANGUAGES = ("en", "de", "fr", "es")
+#: Frequent words of running text in these languages.
 STOP_WORDS = (
     "the of and to in a is that for it was on as with be by at are this from an or "
     "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch es "
@@ -80,6 +82,15 @@ def _repeated_words(words: Column, width: int) -> Column:
     return F.when(F.size(words) > width, enough).otherwise(0)
 
 
+def _foreign(docs: DataFrame, text: Column) -> Column:
+    """Whether a text is in none of LANGUAGES, by its ``lang`` or its script."""
+    # Letters of these languages take one byte, rarely two; those of other scripts always more.
+    other_script = 2 * F.octet_length(text) > 3 * F.length(text)
+    if "lang" not in docs.columns:
+        return other_script
+    return other_script | F.coalesce(~F.lower(F.left("lang", F.lit(2))).isin(*LANGUAGES), F.lit(False))
+
+
 def _ratio(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, part / whole).otherwise(0.0)
 
@@ -93,7 +104,8 @@ def with_measures(docs: DataFrame, width: int = 5) -> DataFrame:
     ``n_repeat_words`` (words in windows of ``width`` words that the text
     holds twice or more, the first included) and ``n_stop_words``. Ratios
     follow from them and are 0 where there is nothing to divide by. A null
-    text counts as empty.
+    text counts as empty. ``stop_word_ratio`` is null for texts in other languages
+    than LANGUAGES, told by a column ``lang``, if there is one, and by their script.
     """
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(BLANKS))
@@ -122,24 +134,27 @@ def with_measures(docs: DataFrame, width: int = 5) -> DataFrame:
             _ratio(w["word_chars"], w["n_words"]).alias("mean_word_length"),
             _ratio(n_symbols, w["word_chars"]).alias("symbol_ratio"),
             # One more than were found, so that a short text may have none.
-            _ratio(w["n_stop_words"] + 1, w["n_words"]).alias("stop_word_ratio"),
+            F.when(~parts["foreign"], _ratio(w["n_stop_words"] + 1, w["n_words"])).alias("stop_word_ratio"),
             _ratio(x["n_dup_lines"], x["n_lines"]).alias("duplicate_line_ratio"),
             _ratio(w["n_repeat_words"], w["n_words"]).alias("repeated_word_ratio"),
         )
 
-    parts = F.struct(_bind(words, of_words).alias("words"), _bind(lines, of_lines).alias("lines"), symbols.alias("n_symbols"))
+    parts = F.struct(_bind(words, of_words).alias("words"), _bind(lines, of_lines).alias("lines"), symbols.alias("n_symbols"), _foreign(docs, text).alias("foreign"))
     return docs.withColumn("measures", _bind(parts, measured))
 
 
 def passes(rules: tuple[Rule, ...] = RULES) -> Column:
-    """Whether a row's ``measures`` meet every rule: the table as one expression."""
+    """Whether a row's ``measures`` meet every rule: the table as one expression.
+
+    A measure that is null is not judged.
+    """
     verdict = F.lit(True)
     for rule in rules:
         value = F.col("measures")[rule.measure]
         if rule.least is not None:
-            verdict &= value >= rule.least
+            verdict &= F.coalesce(value >= rule.least, F.lit(True))
         if rule.most is not None:
-            verdict &= value <= rule.most
+            verdict &= F.coalesce(value <= rule.most, F.lit(True))
     return verdict
 
 
@@ -149,5 +164,5 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     Null, empty and very short texts fail the least number of words. Repeated
     rows are judged alike; an own column named ``measures`` survives.
     """
-    held = docs.select(F.struct("*").alias("row"), F.col("text"))
+    held = docs.select(F.struct("*").alias("row"), "text", *(["lang"] if "lang" in docs.columns else []))
     return with_measures(held).where(passes(rules)).select("row.*")

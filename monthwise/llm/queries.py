@@ -90,7 +90,7 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and whether the rules keep it."""
-    m = with_measures(_table(spark, folder, "documents").select("doc_id", "text"))
+    m = with_measures(_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     failed = (F.col("measures.n_words") < 10) | (100 * F.col("measures.n_repeat_words") > 20 * F.col("measures.n_words"))
     return m.select("doc_id", *(F.col(f"measures.{c}").alias(c) for c in counts), failed.alias("base_failed"), (~failed & passes(RULES)).alias("kept"))

@@ -79,6 +79,28 @@ def test_patterns_find_valid_data_only():
     assert [k for *_, k in pattern_spans(PRIVATE[4])] == [0, 1]
 
 
+def test_other_languages_are_not_held_to_known_stop_words(spark):
+    russian = " ".join(["Мы", "долго", "шли", "через", "лес", "и", "говорили", "о", "новой", "книге", "вечером"])
+    polish = " ".join(["Szliśmy", "długo", "przez", "ciemny", "las", "oraz", "mówiliśmy", "o", "nowej", "książce", "wieczorem"] * 1 + [f"słowo{i}" for i in range(40)])
+    symbols = " ".join("#%&|*$" for _ in range(40))
+    nonsense = " ".join(f"qx{i}z" for i in range(60))
+    rows = [(1, russian, None), (2, russian, "ru"), (3, polish, "pl"), (4, symbols, None), (5, symbols, "ru"), (6, nonsense, None), (7, nonsense, "en-GB")]
+    kept = keep_good(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 3}
+
+
+# Made-up personal data in forms that no pattern knows and training doesn't make.
+IRREGULAR = [
+    ("call 555-010-9999 today", "555-010-9999"),
+    ("send to kim99 @ example . com soon", "kim99 @ example . com"),
+    ("ping 192, 168, 10, 44 and wait", "192, 168, 10, 44"),
+    ("found at 172 .16 .31 .9 there", "172 .16 .31 .9"),
+    ("card: 4111:1111:1111:1111 is mine", "4111:1111:1111:1111"),
+    ("paid with 4111 /1111 /1111 /1111 on it", "4111 /1111 /1111 /1111"),
+]
+CLEAN = ["On 12.03.2021 at 10:30 we paid 1,234,567.89 for 3 of them.", "See section 4.2.1 of version 2.0.17, pages 12-19.", "In 1999-2005 some 12,345,678 people came.", "A dot is small."]
+
+
 def test_tagger_learns_spans_and_masks(spark, nothing):
     docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet")
     tagger = train(docs.where("doc_id % 2 = 0"))
@@ -87,6 +109,13 @@ def test_tagger_learns_spans_and_masks(spark, nothing):
     path, _ = tagger.decode(windows)
     assert (path[labels > 0] == labels[labels > 0]).mean() > 0.9
     assert (path[labels == 0] > 0).mean() < 0.01
+    added = find_personal_data(spark.createDataFrame(IRREGULAR, "text string, part string"), tagger)
+    hits = [any(r.text[s.start : s.end] == r.part for s in r.spans) for r in added.collect()]
+    assert sum(hits) > len(hits) / 2
+    plain = find_personal_data(spark.createDataFrame([(t,) for t in CLEAN], "text string"), tagger)
+    assert plain.where("size(spans) > 0").count() == 0
+    real = find_personal_data(docs.where("doc_id % 2 = 1").select("text"), tagger)
+    assert real.where("size(spans) > size(pattern_spans)").count() <= 0.01 * real.count()
     odd = spark.createDataFrame([(t, 1) for t in PRIVATE], "text string, spans int")
     found = find_personal_data(odd, tagger).withColumn("masked", masked_text()).collect()
     assert found[0].masked == "write to [email] now, or x@y" and found[5].masked is None and found[6].masked == ""
