@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.byte_bpe import encode
@@ -22,6 +22,19 @@ from monthwise.llm.queries import alternating_weights
 from monthwise.llm.source_mix import mix_sources, repeated_as_taken
 
 
+def held(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that a stage works on, beside the whole row, so that no own column meets one of the stage's."""
+    return docs.select(F.struct("*").alias("row"), *needed)
+
+
+def with_text(rows: DataFrame, changed: Column) -> DataFrame:
+    """The rows as they came, with their new ``text`` and, where it has changed, its length."""
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in rows.schema["row"].dataType.names:
+        row = row.withField("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("row.n_chars")))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
     return keep_good(docs)
@@ -35,30 +48,31 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     as later than other ids.
     """
     digest = F.xxhash64("text")
-    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("_first"), F.max(digest).alias("_last"))
-    several = written(texts.where("_first < _last").select(F.col("doc_id").alias("_id"), "_first"), "several-texts")
-    keyed = docs.withColumn("_key", F.col("doc_id"))
+    rows = held(docs, "doc_id", "text")
+    texts = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min(digest).alias("first"), F.max(digest).alias("last"))
+    several = written(texts.where("first < last").select(F.col("doc_id").alias("id"), "first"), "several-texts")
+    keyed = rows.withColumn("key", F.col("doc_id"))
     if not several.isEmpty():
         later = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
-        key = F.when(digest != F.col("_first"), later).otherwise(F.col("doc_id"))
-        keyed = written(docs.join(several, F.col("doc_id") == F.col("_id"), "left").select(*docs.columns, key.alias("_key")), "keyed")
-    gone = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).where("component_id <> doc_id").select(F.col("doc_id").alias("_key"))
-    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    kept = keyed.join(gone, "_key", "left_anti").withColumn("_nth", nth)
-    return kept.where("_nth = 1 or _key is null").select(*docs.columns)
+        key = F.when(digest != F.col("first"), later).otherwise(F.col("doc_id"))
+        keyed = written(rows.join(several, F.col("doc_id") == F.col("id"), "left").select("row", "text", key.alias("key")), "keyed")
+    gone = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text")).where("component_id <> doc_id").select(F.col("doc_id").alias("key"))
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    kept = keyed.join(gone, "key", "left_anti").withColumn("nth", nth)
+    return kept.where("nth = 1 or key is null").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in place of each e-mail address, IP address, card and phone number."""
-    found = find_personal_data(docs, train(docs)).withColumn("text", masked_text())
-    changed = F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", changed).select(*docs.columns)
+    rows = held(docs, "text")
+    found = find_personal_data(rows, train(rows)).withColumn("text", masked_text())
+    return with_text(found, F.size("spans") > 0)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents until sources have their weights' shares."""
-    taken = mix_sources(docs, alternating_weights(docs), share=1.5, epochs=2)
-    return repeated_as_taken(taken).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    taken = mix_sources(held(docs, "doc_id", "text", "source"), alternating_weights(docs), share=1.5, epochs=2)
+    return with_text(repeated_as_taken(taken), F.lit(True))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
