@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 #: Bytes of text whose words are hashed in one numpy pass.
 SLICE_BYTES = 1 << 18
 #: Bytes of text that one chunk gathers.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
 
 # The polynomial's base and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15

@@ -45,8 +45,7 @@ def test_own_columns_come_through_every_stage(spark, stage):
 
 
 def test_the_pipeline_ends_in_token_ids(spark, scratch):
-    sentence = "The cat and the dog are in the garden with {} of their friends for a long day"
-    texts = [" ".join(sentence.format(f"n{i}x{j}") for j in range(6)) for i in range(8)]
+    texts = [" ".join(f"the word{i}x{j} of" for j in range(40)) for i in range(8)]
     rows = [(i, t, "en", "s", len(t or "")) for i, t in enumerate([*texts, texts[0], "junk # # #", None])]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     if "TOKENIZER_DIR" not in os.environ:
