@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"monthwise-{args.mode}").getOrCreate()
     source = read_dataset(spark, args.landing)
-    store = pipeline.FeatureStore(args.store)
+    store = pipeline.FeatureStore(args.store, by_type=True)
     if args.mode == "daily":
         if args.day is None:
             raise SystemExit("daily mode needs --day")

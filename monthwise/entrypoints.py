@@ -1,8 +1,8 @@
 """Ready-made jobs over a landing folder, one function per report or job.
 
 Each function takes a ``SparkSession`` and the folder holding the landing
-tables (``trx``, ``trx_late``, ``geo``, ``dialog`` and the run log ``runs``,
-one Parquet file or folder each) and returns a DataFrame. Jobs that write
+tables (``trx``, ``trx_late``, ``trx_reexport``, ``geo``, ``dialog``, ``targets``,
+``erasures`` and the run log ``runs``, one Parquet file or folder each) and returns a DataFrame. Jobs that write
 tables do so under a fresh folder in the session's shared checkpoint folder
 and return what they stored, read back. Defaults follow the daily job
 calendar, 2020-12-31 to 2022-12-31.
