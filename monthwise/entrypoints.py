@@ -440,14 +440,14 @@ def dropped_rows_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _delivery_sources(spark: SparkSession, sf_dir: str):
     """The transaction files and the late delivery as one landing source.
 
-    Both match ``trx*.parquet``, be they files or folders of part files.
+    Both match one pattern, be they files or folders of part files.
     Parquet columns are read by name, so one schema (amount widened to
     DOUBLE, ``delivered_at`` null where absent) covers both. A batch takes all
     that has arrived.
     """
     schema = widened_schema(LandingSource(f"{sf_dir}/trx.parquet").file_schema(spark))
     file_schema = T.StructType(list(schema.fields) + [T.StructField("delivered_at", T.TimestampNTZType())])
-    return [LandingSource(f"{sf_dir}/trx*.parquet", file_schema)], schema
+    return [LandingSource(f"{sf_dir}/{{trx,trx_late}}.parquet", file_schema)], schema
 
 
 def stream_ingest_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
