@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.components import components, written
-from monthwise.llm.shared_windows import ANSWER, SIZE, buckets_of, shared_windows, unpack
+from monthwise.llm.shared_windows import ANSWER, SIZE, by_piece, layout, shared_windows, sorted_by_piece, unpack
 
 #: About so many sets are compared with one another in one piece.
 BLOCK_SETS = 1024
@@ -38,13 +38,9 @@ _SETS = "doc_id long, n_shingles long, shingles array<long>, prefix array<long>,
 def _sets(percent: int) -> Callable:
     """Gather each document's shared shingles; keep those of possible partners."""
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(unpack(b, SIZE), unpack(b, ANSWER)) for b in batches]
-        if not held:
-            return
-        ids, size = (np.concatenate([h[0][i] for h in held]) for i in (0, 1))
-        doc, key, holders = (np.concatenate([h[1][i] for h in held]) for i in (0, 1, 2))
-        del held
+    def gather(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, size = unpack(rows, SIZE)
+        doc, key, holders = unpack(rows, ANSWER)
         order = np.lexsort((size, ids))
         ids, size = ids[order], size[order]
         last = np.append(ids[1:] != ids[:-1], True)[: len(ids)]
@@ -77,7 +73,7 @@ def _sets(percent: int) -> Callable:
         yield pa.RecordBatch.from_pydict({"doc_id": ids[~partner], "n_shingles": size[~partner], **{k: pa.nulls(int((~partner).sum()), t) for k, t in _TYPES.items()}})
         yield pa.RecordBatch.from_pydict({"doc_id": ids[partner], "n_shingles": size[partner], **{k: pa.array(out[k], t) for k, t in _TYPES.items()}})
 
-    return gather
+    return lambda batches: (sets for rows in by_piece(batches) for sets in gather(rows))
 
 
 _TYPES = {"shingles": pa.list_(pa.int64()), "prefix": pa.list_(pa.int64()), "set_id": pa.binary(), "group_id": pa.binary()}
@@ -127,9 +123,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``component_id``, the smallest id that links reach.
     """
     docs = docs.where("doc_id is not null")
-    buckets = buckets_of(docs)
-    found = shared_windows(docs, width, fold_case=True, whole_if_short=True)
-    all_sets = written(found.repartitionById(buckets, F.col("bucket")).mapInArrow(_sets(percent), _SETS), "shingles")
+    at = layout(docs)
+    found = shared_windows(docs, at, width, fold_case=True, whole_if_short=True)
+    all_sets = written(sorted_by_piece(found, at.buckets).mapInArrow(_sets(percent), _SETS), "shingles")
     possible = all_sets.where("set_id is not null")
 
     # Equal sets count once, under their smallest document.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.llm.components import written
-from monthwise.llm.shared_windows import ANSWER, LAST_ID, buckets_of, home, shared_windows, unpack
+from monthwise.llm.shared_windows import ANSWER, LAST_ID, layout, shared_windows, unpack
 from monthwise.llm.words import Words, chunks, mix, windows_of, words_of
 
 _SCHEMA = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, text string"
@@ -80,7 +80,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
 
     ``docs`` has ``doc_id`` (long) and ``text``, read from a table; other columns
     are ignored. Rows without an id count as one document, later than all others;
-    the largest longs, one for each shuffle partition, stand for them and can't be ids. Windows are judged on the texts as given, not on what is left.
+    the largest longs, one for each few megabytes of text, stand for them and can't
+    be ids. Windows are judged on the texts as given, not on what is left.
     Null and empty texts have no words and come back empty; rows that repeat
     an id keep their passages from one another.
 
@@ -88,11 +89,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
     intervals of removed words, end exclusive) and ``text`` (the kept words
     joined by one space).
     """
-    buckets = buckets_of(docs)
-    # Rows without an id take the last ids, one for each bucket, so that no task gathers them all.
-    as_one = LAST_ID - buckets + 1
+    at = layout(docs)
+    # Rows without an id take the last ids, one for each piece, so that no task gathers them all.
+    as_one = LAST_ID - at.pieces + 1
     some = F.shiftright(F.monotonically_increasing_id(), 10)
-    stand_in = F.lit(as_one) + F.pmod(F.xxhash64(some), F.lit(buckets))
+    stand_in = F.lit(as_one) + F.pmod(F.xxhash64(some), F.lit(at.pieces))
     unnamed = written(docs.where("doc_id is null").select(stand_in.alias("doc_id"), "text"), "without-id")
     docs = docs.where("doc_id is not null").select("doc_id", "text").union(unnamed)
 
@@ -102,7 +103,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13) -> DataFrame:
         parts = [_cut(chunk, width, found) for chunk in chunks(iter(texts.to_batches()), "text")]
         return pa.concat_tables(parts) if parts else _cut(texts, width, found)
 
-    texts = docs.select("doc_id", "text", home(F.col("doc_id"), buckets).alias("home")).repartitionById(buckets, F.col("home"))
-    answers = shared_windows(docs, width, later_only=True, as_one=as_one).repartitionById(buckets, F.col("bucket"))
-    found = texts.groupBy("home").cogroup(answers.groupBy("bucket")).applyInArrow(cut, _SCHEMA)
+    home = at.home(F.col("doc_id"))
+    texts = docs.select("doc_id", "text", home.alias("piece"), at.bucket(home).alias("bucket"))
+    answers = shared_windows(docs, at, width, later_only=True, as_one=as_one)
+    texts, answers = (rows.repartitionById(at.buckets, F.col("bucket")).groupBy("bucket", "piece") for rows in (texts, answers))
+    found = texts.cogroup(answers).applyInArrow(cut, _SCHEMA)
     return found.withColumn("doc_id", F.when(F.col("doc_id") < as_one, F.col("doc_id")))

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from monthwise.llm import jaccard_join
+from monthwise.llm import jaccard_join, shared_windows
 from monthwise.llm.components import components
 from monthwise.llm.jaccard_join import near_duplicates
 from monthwise.llm.substring_dedup import remove_repeated_passages
@@ -64,6 +64,12 @@ def test_passages_equal_brute_force(corpus):
     assert all(sum(span.end - span.start for span in r.removed) == r.n_removed for r in found)
 
 
+def test_results_do_not_depend_on_the_size_of_pieces(corpus, monkeypatch):
+    whole = [sorted(map(str, f(corpus).collect())) for f in (near_duplicates, remove_repeated_passages)]
+    monkeypatch.setattr(shared_windows, "PIECE_BYTES", 500)
+    assert whole == [sorted(map(str, f(corpus).collect())) for f in (near_duplicates, remove_repeated_passages)]
+
+
 def test_rows_without_id(spark):
     passage = " ".join(f"w{i}" for i in range(30))
     docs = spark.createDataFrame([(None, passage), (5, passage), (9, passage)], "doc_id long, text string")
