@@ -61,10 +61,17 @@ def home_cell_features(geo: DataFrame, start, end, cell_col: str = "geohash_5",
         .groupBy(CLIENT, "_cell", "_day")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    reach = (F.greatest("_day", F.lit(first)), F.least(frame_end(F.col("_day")), F.lit(last)))
-    # Clients are brought together before their days fan out, so the larger rows stay put.
-    fanned = counts.repartition(CLIENT).where(reach[0] <= reach[1]).withColumn(EVENT_TIME, F.explode(F.sequence(*reach)))
-    cells = fanned.groupBy(CLIENT, EVENT_TIME, "_cell").agg(F.sum("_n").alias("_n"))
+    # A day's rows are added where the first frame that holds them starts to count and
+    # subtracted after the last one: two rows for a day, not one for each frame. Counts
+    # are exact, so nothing drifts. Cells of one client spread over all tasks.
+    enters, leaves = F.greatest("_day", F.lit(first)), F.date_add(F.least(frame_end(F.col("_day")), F.lit(last)), 1)
+    change = F.inline(F.array(F.struct(enters.alias("_at"), F.col("_n").alias("_change")), F.struct(leaves.alias("_at"), (-F.col("_n")).alias("_change"))))
+    changes = counts.where(enters < leaves).select(CLIENT, "_cell", change)
+    in_order = Window.partitionBy(CLIENT, "_cell").orderBy("_at")
+    levels = changes.select(CLIENT, "_cell", "_at", F.sum("_change").over(in_order).alias("_n"), F.lead("_at").over(in_order).alias("_next"))
+    # Changes of one day all show the level after them; the last one carries it on.
+    steady = levels.where((F.col("_n") > 0) & (F.col("_at") < F.col("_next")))
+    cells = steady.select(CLIENT, "_cell", "_n", F.explode(F.sequence("_at", F.date_sub("_next", 1))).alias(EVENT_TIME))
     best = F.min(F.when(F.col("_cell").isNotNull(), F.struct((-F.col("_n")).alias("least"), F.col("_cell").alias("cell")))).alias("_home")
     months = cells.groupBy(CLIENT, EVENT_TIME).agg(best, F.sum("_n").cast("long").alias("geo_events"))
     return months.select(
