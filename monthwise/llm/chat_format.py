@@ -23,7 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.llm.words import chunks
+
 ASSISTANT = "assistant"
+#: Bytes of text put together at once; the places of their bytes take 16 times as much.
+TOGETHER_BYTES = 4 << 20
 _CONTROL = r"(/?INST\]|TEXT\]|/s>)"
 _TURN = re.compile(r"\[INST\](.*?)\[TEXT\](.*?)\[/INST\]|(.*?)</s>", re.DOTALL)
 _FORMATTED = "conv_id long, part int, text string, loss array<struct<start: int, end: int>>"
@@ -55,9 +59,8 @@ def assemble(columns: list[pa.Array]) -> tuple[np.ndarray, list[np.ndarray]]:
 
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     conversation, part = None, 0
-    for batch in batches:
-        if not len(batch):
-            continue
+    for chunk in chunks(batches, "text", TOGETHER_BYTES):
+        batch = chunk.combine_chunks().to_batches()[0]
         role = pc.fill_null(batch["role"], "")
         answer = pc.equal(role, ASSISTANT)
         opening, name, middle = (pc.if_else(answer, "", x) for x in ("[INST]", _escaped(role), "[TEXT]"))
@@ -71,7 +74,7 @@ def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = np.repeat(offsets[:-1], np.diff(np.append(first, len(ids))))[masked]
         spans = pa.StructArray.from_arrays([pa.array((starts[k][masked] - base).astype(np.int32)) for k in (3, 4)], ["start", "end"])
         loss = pa.ListArray.from_arrays(pa.array(np.searchsorted(masked, np.append(first, len(ids))).astype(np.int32)), spans)
-        # A conversation that goes on in the next batch goes on in its next part.
+        # A conversation that goes on in the next chunk goes on in its next part.
         parts = np.zeros(len(first), np.int32)
         parts[0] = part + 1 if conversation == ids[0] else 0
         conversation, part = ids[-1], int(parts[-1])
@@ -88,7 +91,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``part``, ``text`` and ``loss``: the byte spans of the
     text that hold the assistant's words. A conversation is one row unless it
-    is longer than a batch; then its parts follow each other, so that no task
+    is longer than a chunk; then its parts follow each other, so that no task
     needs to hold a whole conversation.
     """
     none = F.lit(-(1 << 63) + 1)
