@@ -97,9 +97,11 @@ def hilbert_shards(docs: DataFrame, shards: int, columns: tuple[str, ...] = ("so
     data = F.encode(F.coalesce("text", F.lit("")), "utf-8")
     rows = docs.withColumns({"size": (F.octet_length(data) + 1).cast("long"), "text_crc32": F.crc32(data)})
     rows = rows.withColumn("magnitude", F.floor(F.log2(F.col("size").cast("double"))).cast("int"))
-    rows = written(rows.select("doc_id", "size", "text_crc32", *columns), "shards")
-    placed = reduce(lambda r, c: _quantised(r, c, bits), columns, rows)
-    placed = placed.withColumn("curve", hilbert_index([F.col(f"cell_{c}") for c in columns], bits)).drop(*(f"cell_{c}" for c in columns))
+    # Own columns may have any name, so they go by numbers until the end.
+    names = {f"by_{i}": c for i, c in enumerate(columns)}
+    rows = written(rows.select("doc_id", "size", "text_crc32", *(F.col(f"`{c}`").alias(by) for by, c in names.items())), "shards")
+    placed = reduce(lambda r, by: _quantised(r, by, bits), names, rows)
+    placed = placed.withColumn("curve", hilbert_index([F.col(f"cell_{by}") for by in names], bits)).drop(*(f"cell_{by}" for by in names))
 
     # Range partitions follow each other along the curve; a row's place is its
     # partition's start and its place in the partition.
@@ -113,4 +115,5 @@ def hilbert_shards(docs: DataFrame, shards: int, columns: tuple[str, ...] = ("so
     shard = F.floor(rank * shards / F.col("total")).cast("int")
     numbered = ranged.join(starts, piece == F.col("piece")).withColumns({"shard": shard, "rank": rank})
     first = F.ceil(F.col("shard").cast("long") * F.col("total") / shards)
-    return numbered.withColumn("slot", (F.col("rank") - first).cast("long")).drop("at", "piece", "start", "total", "rank")
+    numbered = numbered.withColumn("slot", (F.col("rank") - first).cast("long")).drop("at", "piece", "start", "total", "rank")
+    return numbered.withColumnsRenamed(names)

@@ -59,6 +59,24 @@ def test_mix_meets_targets(spark, corpus, nothing):
     assert mix_sources(nothing, weights).collect() == []
 
 
+def test_targets_equal_filling_by_hand(spark):
+    """Clamp the fullest source again and again, and share what it leaves among the rest."""
+    sizes, weights = {"a": 5, "b": 40, "c": 300, "d": 900, None: 20}, {"a": 3, "b": 1, "c": 9, "d": 2, None: 7}
+    docs = [(i, "w " * 5, source) for i, source in enumerate(s for s, size in sizes.items() for _ in range(size // 5))]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    mixed = mix_sources(table, spark.createDataFrame(list(weights.items()), "source string, weight int"), share=1.5, epochs=2)
+    left, free, expected = 1.5 * sum(sizes.values()), set(sizes), {}
+    while free:
+        fullest = max(free, key=lambda s: weights[s] / sizes[s])
+        if left * weights[fullest] / sum(weights[s] for s in free) <= 2 * sizes[fullest]:
+            expected |= {s: left * weights[s] / sum(weights[f] for f in free) for s in free}
+            break
+        free.remove(fullest)
+        expected[fullest] = 2 * sizes[fullest]
+        left -= expected[fullest]
+    assert {r.source: r.target for r in mixed.select("source", "target").distinct().collect()} == pytest.approx(expected)
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(512).selectExpr("id div 64 a", "id div 8 % 8 b", "id % 8 c")
     rows = sorted((r.h, r.a, r.b, r.c) for r in cells.withColumn("h", hilbert_index([F.col(x) for x in "abc"], 3)).collect())
@@ -76,3 +94,11 @@ def test_shards_are_even_and_gapless(corpus, nothing):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert len(hilbert_shards(corpus.limit(3), 8).collect()) == 3
     assert hilbert_shards(nothing, 8).collect() == []
+
+
+def test_shards_have_narrow_ranges_of_columns_of_any_name(spark):
+    table = spark.range(4096).selectExpr("id doc_id", "'t' text", "id div 64 value", "id % 64 `a.b`")
+    found = hilbert_shards(table, 16, columns=("value", "a.b"), bits=6)
+    boxes = found.withColumnRenamed("a.b", "other").groupBy("shard").agg(*(f(c) for c in ("value", "other") for f in (F.min, F.max))).collect()
+    # A sixteenth of the rows lies in a sixteenth of the plane: a quarter of each column's range.
+    assert len(boxes) == 16 and all(box[2] - box[1] == box[4] - box[3] == 15 for box in boxes)
