@@ -3,10 +3,11 @@
 Patterns with checks (number ranges, check digits, lengths) find what is
 written by the book. A character-level bidirectional LSTM with a CRF adds what is
 written otherwise. It learns from the patterns' spans, from copies of them that are
-written in other ways, and from numbers that are no personal data. It reads
-overlapping windows around digits, @ signs and the word "dot", without which there
-is nothing to find; each character takes its label from the window in which it lies most
-centrally, so spans across windows come out whole.
+written in other ways, and from numbers that are no personal data. A text is laid out in
+overlapping windows; each character takes its label from the window in which it lies most
+centrally, so spans across windows come out whole. The spans are those of reading every
+window: a span without a digit, an @ sign or the word "at" never counts, so reading starts
+at these and goes on in both directions for as long as a span does.
 """
 
 from __future__ import annotations
@@ -36,9 +37,13 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOT = re.compile(r"\b[Dd][Oo][Tt]\b")
 _TRIGGER = re.compile(r"[0-9@]|\b[Dd][Oo][Tt]\b")
+_AT = re.compile(r"(?<![A-Za-z0-9_])at(?![A-Za-z0-9_])")
+_NAME = re.compile(r"[A-Za-z0-9._%+-]+")
 
 #: Characters of a window, and the distance from one to the next.
 WINDOW, STEP = 64, 32
+#: Characters at each end of a window that another window sees better.
+_EDGE = (WINDOW - STEP) // 2
 #: Altered copies of each text with personal data that the tagger learns from.
 COPIES = 4
 #: Windows that travel in one batch of examples.
@@ -84,13 +89,32 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
-def _windows(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and characters of the windows that a text needs."""
+def _characters(text: str) -> np.ndarray:
     code = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    code = np.where(code < CHARACTERS, code, 0).astype(np.uint8)
+    return np.where(code < CHARACTERS, code, 0).astype(np.uint8)
+
+
+def _needed(text: str, code: np.ndarray) -> np.ndarray:
+    """Positions of which every span that can count holds at least one (see ``_plausible``)."""
+    hit = [np.flatnonzero((code == 64) | ((code >= 48) & (code <= 57)))]
+    done = 0
+    for m in _AT.finditer(text):
+        if m.start() >= done:
+            # A span that holds a part of a name takes in the rest of it, "at" included.
+            start, end = m.start(), _NAME.match(text, m.start()).end()
+            while start > done and text[start - 1] in _LOCAL:
+                start -= 1
+            hit.append(np.arange(start, end))
+            done = end
+    return np.concatenate(hit)
+
+
+def _windows(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and characters of the windows of a text that are worth learning from."""
+    code = _characters(text)
     hit = np.flatnonzero((code == 64) | ((code >= 48) & (code <= 57)))
     hit = np.append(hit, [m.start() for m in _DOT.finditer(text)]).astype(np.int64)
-    # Every trigger lies in all windows that reach it.
+    # Each of these places lies in all windows that reach it.
     starts = np.unique(np.concatenate([hit // STEP * STEP, hit // STEP * STEP - STEP]))
     padded = np.concatenate([np.zeros(STEP, np.uint8), code, np.zeros(WINDOW, np.uint8)])
     return starts, padded[(starts + STEP)[:, None] + np.arange(WINDOW)]
@@ -215,27 +239,38 @@ def fitted(windows: list[bytes], labels: list[bytes], seed: int = 0) -> Tagger:
 def tagged_spans(texts: list[str], tagger: Tagger, margin: float) -> list[list[Span]]:
     """Spans that the tagger finds in texts, windows reconciled over each whole text.
 
-    A span counts if its labels beat "none" by ``margin`` on average.
+    A span counts if its labels beat "none" by ``margin`` on average. Spans that
+    could not be what they claim may be missing.
     """
-    cut = [_windows(t) for t in texts]
-    if not cut:
-        return []
-    windows = np.concatenate([w for _, w in cut])
-    parts = [tagger.decode(windows[i : i + 256]) for i in range(0, len(windows), 256)]
-    paths, margins = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros((0, WINDOW), np.int8), np.zeros((0, WINDOW)))
-    # The middle of a window is what no other window sees better.
-    middle = slice((WINDOW - STEP) // 2, (WINDOW + STEP) // 2)
-    found, done = [], 0
-    for text, (starts, _) in zip(texts, cut):
-        label, sure = np.zeros(len(text) + STEP + WINDOW, np.int8), np.zeros(len(text) + STEP + WINDOW)
-        place = (starts + STEP)[:, None] + np.arange(WINDOW)
-        own = slice(done, done + len(starts))
-        done += len(starts)
-        label[place], sure[place] = paths[own], margins[own]
-        label[place[:, middle]], sure[place[:, middle]] = paths[own][:, middle], margins[own][:, middle]
-        label = label[STEP : STEP + len(text)]
-        edge = np.flatnonzero(np.diff(label, prepend=0, append=0))
-        found.append([(int(a), int(b), int(label[a]) - 1) for a, b in zip(edge[:-1], edge[1:]) if label[a] and sure[STEP + a : STEP + b].mean() >= margin])
+    # All texts lie in one row of steps, a window starting at each; the last step of a text starts none.
+    steps = [(len(t) - 1 + _EDGE) // STEP + 2 for t in texts]
+    begins = np.cumsum([0, *steps])
+    code, done, wanted = np.zeros(begins[-1] * STEP, np.uint8), np.zeros(begins[-1], bool), np.zeros(begins[-1], bool)
+    done[begins[1:] - 1] = True
+    for text, begin in zip(texts, begins):
+        own = _characters(text)
+        code[(begin + 1) * STEP :][: len(text)] = own
+        wanted[begin + (_needed(text, own) + _EDGE) // STEP] = True
+    label, sure = np.zeros(len(code), np.int8), np.zeros(len(code), np.float32)
+    while wanted.any():
+        now = np.flatnonzero(wanted)
+        for at in (now[i : i + 256] for i in range(0, len(now), 256)):
+            place = at[:, None] * STEP + np.arange(WINDOW)
+            path, beats = tagger.decode(code[place])
+            middle = place[:, _EDGE:-_EDGE]
+            label[middle], sure[middle] = path[:, _EDGE:-_EDGE], beats[:, _EDGE:-_EDGE]
+        done |= wanted
+        # What reaches the end of a window's part goes on in the next window.
+        wanted[:] = False
+        wanted[now[label[now * STEP + _EDGE] > 0] - 1] = True
+        wanted[now[label[now * STEP + _EDGE + STEP - 1] > 0] + 1] = True
+        wanted &= ~done
+    found = []
+    for text, begin in zip(texts, begins):
+        own = slice((begin + 1) * STEP, (begin + 1) * STEP + len(text))
+        path, beats = label[own], sure[own]
+        edge = np.flatnonzero(np.diff(path, prepend=0, append=0))
+        found.append([(int(a), int(b), int(path[a]) - 1) for a, b in zip(edge[:-1], edge[1:]) if path[a] and beats[a:b].mean() >= margin])
     return found
 
 
@@ -294,7 +329,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, margin: float | None = N
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 200) for b in batches for at in range(0, len(b), 200)):
             texts = batch["text"].to_pylist()
-            some = [i for i, t in enumerate(texts) if t and _TRIGGER.search(t)]
+            some = [i for i, t in enumerate(texts) if t]
             base: list[list[Span]] = [[] for _ in texts]
             every = list(base)
             for i, tagged in zip(some, tagged_spans([texts[i] for i in some], tagger, margin)):

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.byte_bpe import PATTERN, Vocabulary, decode, encode
 from monthwise.llm.chat_format import conversation_digests, format_conversations, unescape
-from monthwise.llm.personal_data import WINDOW, _examples, find_personal_data, masked_text, pattern_spans, train
+from monthwise.llm import personal_data
+from monthwise.llm.personal_data import WINDOW, _examples, find_personal_data, masked_text, pattern_spans, tagged_spans, train
 from monthwise.llm.quality_classifier import fit_scorer, score_quality
 from monthwise.llm.quality_rules import keep_good, with_measures
 from tests.conftest import data_dir
@@ -157,3 +158,25 @@ def test_tokens_equal_the_library_and_decode_back(spark, corpus, nothing, refere
         assert row.token_ids == reference.encode_ordinary(row.text or ""), row.doc_id
         assert bytes(row.decoded) == (row.text or "").encode()
     assert decode(encode(nothing, RANKS), RANKS).collect() == []
+
+
+class _MarkedParts:
+    """Stands in for a trained tagger: all that lies between bars is an e-mail address."""
+
+    def decode(self, windows):
+        marked = (windows != ord("|")) & (windows != ord(" ")) & (windows != 0)
+        return marked.astype(np.int8), marked.astype(np.float32)
+
+
+def test_tagged_spans_are_those_of_reading_every_window(monkeypatch):
+    # Made-up addresses, without digits, @ signs or "dot", some of them across several windows.
+    texts = ["| " * 40 + "ann(at)example.com " + "| " * 40, "x" * 200 + ".at.example " + "plain words " * 30, "", "at", "é" * 90 + "(at)" + "b" * 90 + ".org", "a 1" + "9" * 150]
+
+    def counted():
+        spans = tagged_spans(texts, _MarkedParts(), 0.5)
+        return [personal_data._merged(t, [], s) for t, s in zip(texts, spans)]
+
+    found = counted()
+    assert found[0] == [(80, 98, 0)] and found[1] == [(0, 211, 0)] and found[4] == [(90, 188, 0)]
+    monkeypatch.setattr(personal_data, "_needed", lambda text, code: np.arange(len(text)))
+    assert counted() == found
