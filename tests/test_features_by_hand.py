@@ -75,3 +75,11 @@ def test_quantiles_put_no_whole_month_in_order(spark):
     windows = [line.split("], [") for line in plan.splitlines() if "Window [" in line]
     over_values = [parts for parts in windows if "value#" in parts[-1]]
     assert over_values and all("_bucket#" in parts[-2] for parts in over_values)
+
+
+def test_decisions_of_one_client_never_gather_in_a_row(spark):
+    """One client may have any number of decisions and late rows: both are put in order, not compared each with each."""
+    known = spark.createDataFrame([], "client_id string, event_time date, amount double, event_type string, known_at timestamp_ntz")
+    decisions = spark.createDataFrame([], "client_id string, decided_at timestamp_ntz")
+    plan = features_known_before(decisions, known)._jdf.queryExecution().analyzed().toString()
+    assert "collect_" not in plan and plan.count("Join ") == 1
