@@ -1,10 +1,9 @@
 """Trailing-month features on a calendar grid rather than per transaction.
 
 * ``dense_daily_features``: one row per key and calendar day whose frame is
-  non-empty, quiet days included. Each key-day partial is fanned out to the
-  (at most 31) days whose frame contains it, then summed per key and day.
-  Partials are shuffled by key once; the fan-out and the sums then stay in
-  their partitions, so the up-to-31-fold expansion never crosses the network.
+  non-empty, quiet days included. Each active day of a key carries the partials
+  of its frame (at most 31) and gives the rows of the days up to the next active
+  one. Rows leave as they are made: no table of all days is held or shuffled.
 * ``features_as_of``: one day's frame per key; a filter and one aggregate.
 * ``month_end_features``: the frames of the month ends of a calendar. A row
   can only fall in the frame of its own month's end or the next one.
@@ -14,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import (
     LOOKBACK_DAYS,
     check_range,
+    frame_end,
     frame_start_exclusive,
     in_trailing_month,
     lookback_start,
@@ -28,22 +28,31 @@ from monthwise.functions.dates import (
 from monthwise.functions.transactions import AMOUNT, CLIENT, EVENT_TIME, EVENT_TYPE
 from monthwise.operators.rolling import (
     FEATURE_COLUMNS,
-    N_AMOUNT,
-    N_ROWS,
-    N_TYPED,
-    SUM,
+    PARTIALS,
     daily_partials,
     finish_features,
 )
 
 
-def _sum_partials(df: DataFrame, group: Sequence[str | Column]) -> DataFrame:
-    return df.groupBy(*group).agg(
-        F.sum(SUM).alias(SUM),
-        F.sum(N_AMOUNT).alias(N_AMOUNT),
-        F.sum(N_TYPED).alias(N_TYPED),
-        F.sum(N_ROWS).alias(N_ROWS),
-    )
+def daily_frames(days: DataFrame, keys: Sequence[str], measures: Sequence[str], start, end, day_col: str = EVENT_TIME) -> DataFrame:
+    """Sums of ``measures`` over the trailing month of each key and day of ``[start, end]``.
+
+    ``days`` has one row per key and active day. Days with an empty trailing
+    month have no row. Null measures count as 0.
+    """
+    first, last = check_range(start, end)
+    day = F.col(day_col)
+    in_order = Window.partitionBy(*keys).orderBy(F.unix_date(day))
+    # Up to the next active day, frames only lose days.
+    held = F.collect_list(F.struct(day.alias("_of"), *measures)).over(in_order.rangeBetween(-LOOKBACK_DAYS, 0))
+    until = F.least(frame_end(day), F.date_sub(F.lead(day).over(in_order), 1), F.lit(last))
+    runs = days.select(*keys, held.alias("_held"), F.greatest(day, F.lit(first)).alias("_from"), until.alias("_until")).where("_from <= _until")
+    each = runs.select(*keys, "_held", F.explode(F.sequence("_from", "_until")).alias(day_col))
+    kinds = {m: days.schema[m].dataType for m in measures}
+    nothing = F.struct(*(F.lit(0).cast(kind).alias(m) for m, kind in kinds.items()))
+    inside = F.filter("_held", lambda x: x["_of"] > frame_start_exclusive(day))
+    summed = F.aggregate(inside, nothing, lambda done, x: F.struct(*((done[m] + F.coalesce(x[m], F.lit(0).cast(kind))).alias(m) for m, kind in kinds.items())))
+    return each.select(*keys, day_col, summed.alias("_sums")).select(*keys, day_col, "_sums.*")
 
 
 def dense_daily_features(
@@ -56,16 +65,7 @@ def dense_daily_features(
     """One feature row per key and day of ``[start, end]`` with a non-empty frame."""
     first, last = check_range(start, end)
     rows = rows.where(F.col(day_col).between(F.lit(lookback_start(first)), F.lit(last)))
-    # Partials are hash-partitioned by key, so the fan-out below and the sum
-    # per key and day run without another shuffle (a key's partition holds at
-    # most one partial per active day, however busy the key is).
-    partials = daily_partials(rows, keys, day_col).repartition(*keys)
-    fanned = partials.withColumn(
-        "_day", F.explode(F.sequence(F.col(day_col), F.date_add(F.col(day_col), LOOKBACK_DAYS)))
-    ).where(
-        F.col("_day").between(F.lit(first), F.lit(last)) & in_trailing_month(F.col(day_col), F.col("_day"))
-    )
-    totals = _sum_partials(fanned.drop(day_col).withColumnRenamed("_day", day_col), [*keys, day_col])
+    totals = daily_frames(daily_partials(rows, keys, day_col), keys, PARTIALS, first, last, day_col)
     return finish_features(totals).select(*keys, day_col, *FEATURE_COLUMNS)
 
 

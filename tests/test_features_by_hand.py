@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from monthwise.operators.active_sketches import store_sketches, trailing_active_clients
+from monthwise.operators.dense import dense_daily_features
 from monthwise.operators.known_before import features_known_before
 from monthwise.operators.profiling import feature_distribution
 
@@ -83,3 +84,27 @@ def test_decisions_of_one_client_never_gather_in_a_row(spark):
     decisions = spark.createDataFrame([], "client_id string, decided_at timestamp_ntz")
     plan = features_known_before(decisions, known)._jdf.queryExecution().analyzed().toString()
     assert "collect_" not in plan and plan.count("Join ") == 1
+
+
+def made_in_passing(frame) -> bool:
+    """Whether rows of quiet days are only made after all grouping, so that no task holds them."""
+    return "Aggregate" not in frame._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+
+
+def frame_rows(spark, *rows):
+    return spark.createDataFrame([(c, day(d), amount, kind) for c, d, amount, kind in rows], "client_id string, event_time date, amount double, event_type string")
+
+
+def test_quiet_days_are_made_in_passing(spark):
+    rows = frame_rows(spark, ("a", "2021-01-30", 1.0, "1"), ("a", "2021-01-31", None, "1"), ("a", "2021-02-27", 4.0, None), (None, "2021-03-01", 8.0, "2"))
+    found = dense_daily_features(rows, "2021-02-26", "2021-03-02")
+    assert {(r.client_id, str(r.event_time)[5:], *tuple(r)[2:]) for r in found.collect()} == {
+        ("a", "02-26", 1.0, 1.0, 2),
+        ("a", "02-27", 2.5, 5.0, 2),
+        ("a", "02-28", 2.5, 5.0, 2),
+        ("a", "03-01", 4.0, 4.0, 0),
+        ("a", "03-02", 4.0, 4.0, 0),
+        (None, "03-01", 8.0, 8.0, 1),
+        (None, "03-02", 8.0, 8.0, 1),
+    }
+    assert made_in_passing(found)
