@@ -108,3 +108,10 @@ def test_quiet_days_are_made_in_passing(spark):
         (None, "03-02", 8.0, 8.0, 1),
     }
     assert made_in_passing(found)
+
+
+def test_quiet_days_of_each_type_are_made_in_passing(spark):
+    rows = frame_rows(spark, ("a", "2021-01-31", 1.0, "1"), ("a", "2021-02-01", 2.0, None), ("a", "2021-02-01", 4.0, "1"))
+    found = dense_daily_features(rows, "2021-02-28", "2021-03-01", keys=("client_id", "event_type"))
+    assert {(r.event_type, r.event_time.day, *tuple(r)[3:]) for r in found.collect()} == {("1", 28, 2.5, 5.0, 2), (None, 28, 2.0, 2.0, 0)}
+    assert made_in_passing(found)
