@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.dates import check_range, event_day, frame_end, in_trailing_month, month_ends
 from monthwise.functions.transactions import AMOUNT, CLIENT, EVENT_TIME, EVENT_TYPE
+from monthwise.operators.dense import daily_frames
 
 
 def activity_gaps(rows: DataFrame, start, end, time_col: str = EVENT_TIME) -> DataFrame:
@@ -101,9 +102,7 @@ def restated_features(delivered: DataFrame, late: DataFrame, start, end) -> Data
         ),
     )
     measures = [c for c in days.columns if c not in (CLIENT, EVENT_TIME)]
-    reach = F.explode(F.sequence(EVENT_TIME, F.least(frame_end(F.col(EVENT_TIME)), F.lit(last))))
-    fanned = days.repartition(CLIENT).withColumn(EVENT_TIME, reach)
-    frames = fanned.groupBy(CLIENT, EVENT_TIME).agg(*(F.sum(m).alias(m) for m in measures)).where("late > 0")
+    frames = daily_frames(days, (CLIENT,), measures, first, last).where("late > 0")
     features = {"avg_amount": lambda s: F.try_divide(f"sum_{s}", f"amounts_{s}"), "sum_amount": lambda s: F.coalesce(f"sum_{s}", F.lit(0.0)), "txn_count": lambda s: F.col(f"typed_{s}")}
     return frames.select(CLIENT, EVENT_TIME, *(made(side).alias(f"{name}_{side}") for name, made in features.items() for side in ("before", "after")))
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from monthwise.operators.active_sketches import store_sketches, trailing_active_clients
+from monthwise.operators.activity import restated_features
 from monthwise.operators.dense import dense_daily_features
 from monthwise.operators.known_before import features_known_before
 from monthwise.operators.profiling import feature_distribution
@@ -115,3 +116,12 @@ def test_quiet_days_of_each_type_are_made_in_passing(spark):
     found = dense_daily_features(rows, "2021-02-28", "2021-03-01", keys=("client_id", "event_type"))
     assert {(r.event_type, r.event_time.day, *tuple(r)[3:]) for r in found.collect()} == {("1", 28, 2.5, 5.0, 2), (None, 28, 2.0, 2.0, 0)}
     assert made_in_passing(found)
+
+
+def test_restated_days_are_made_in_passing(spark):
+    delivered = frame_rows(spark, ("a", "2021-01-31", 1.0, "1"), ("b", "2021-02-01", 2.0, "1"))
+    late = frame_rows(spark, ("a", "2021-02-02", 3.0, None))
+    found = restated_features(delivered, late, "2021-01-01", "2021-03-01")
+    days = {str(r.event_time)[5:]: tuple(r)[2:] for r in found.collect()}
+    assert len(days) == 28 and days["02-02"] == days["02-28"] == (1.0, 2.0, 1.0, 4.0, 1, 1) and days["03-01"] == (None, 3.0, 0.0, 3.0, 0, 0)
+    assert made_in_passing(found)
