@@ -159,8 +159,9 @@ def stream_daily_coverage(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The whole state is one row per day, so it is written as one file.
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        # One row per day fits in one file. These rows are moved there, so that the
+        # parts of the state are kept by a task each, not all by the one that writes.
+        batch.repartition(1).write.mode("overwrite").parquet(path)
 
     return _start(counts, handle, checkpoint, available_now, output_mode="complete")
 

@@ -107,6 +107,17 @@ def test_running_coverage_counts_late_rows(spark, scratch, landing):
     assert sum(counts.values()) == len(GOLDEN) + 1
 
 
+def test_parts_of_the_running_counts_have_tasks_of_their_own(spark, scratch, landing):
+    source = [LandingSource(f"{landing}/first", schema=spark.read.parquet(f"{landing}/first").schema)]
+    query = jobs.stream_daily_coverage(spark, source, _schema(spark, landing), f"{scratch}/coverage", f"{scratch}/checkpoint")
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert max(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(spark.read.parquet(f"{scratch}/coverage").inputFiles()) == 1
+
+
 def test_files_depend_on_days_not_on_batches(spark, scratch):
     """Nine batches for two days, with packing; made-up rows."""
     kind = "client_id string, event_time timestamp_ntz, amount double, event_type int"
