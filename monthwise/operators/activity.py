@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import check_range, event_day, frame_end, in_trailing_month, month_ends
-from monthwise.functions.transactions import AMOUNT, CLIENT, EVENT_TIME, EVENT_TYPE
+from monthwise.functions.transactions import AMOUNT, CLIENT, EVENT_TIME, EVENT_TYPE, pack_text, unpack_text
 from monthwise.operators.dense import daily_frames
 
 
@@ -62,21 +62,31 @@ def home_cell_features(geo: DataFrame, start, end, cell_col: str = "geohash_5",
         .groupBy(CLIENT, "_cell", "_day")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    # A day's rows are added where the first frame that holds them starts to count and
-    # subtracted after the last one: two rows for a day, not one for each frame. Counts
-    # are exact, so nothing drifts. Cells of one client spread over all tasks.
-    enters, leaves = F.greatest("_day", F.lit(first)), F.date_add(F.least(frame_end(F.col("_day")), F.lit(last)), 1)
-    change = F.inline(F.array(F.struct(enters.alias("_at"), F.col("_n").alias("_change")), F.struct(leaves.alias("_at"), (-F.col("_n")).alias("_change"))))
-    changes = counts.where(enters < leaves).select(CLIENT, "_cell", change)
-    in_order = Window.partitionBy(CLIENT, "_cell").orderBy("_at")
-    levels = changes.select(CLIENT, "_cell", "_at", F.sum("_change").over(in_order).alias("_n"), F.lead("_at").over(in_order).alias("_next"))
-    # Changes of one day all show the level after them; the last one carries it on.
-    steady = levels.where((F.col("_n") > 0) & (F.col("_at") < F.col("_next")))
-    cells = steady.select(CLIENT, "_cell", "_n", F.explode(F.sequence("_at", F.date_sub("_next", 1))).alias(EVENT_TIME))
+    # A day's rows count in the frames of an unbroken run of days, which lies in two
+    # months at most. Runs are cut there, so each client's months spread over all tasks,
+    # and become days only after the last shuffle.
+    enters, stays = F.greatest("_day", F.lit(first)), F.least(frame_end(F.col("_day")), F.lit(last))
+    runs = counts.where(enters <= stays).select(pack_text(F.col(CLIENT)).alias(CLIENT), "_cell", "_n", enters.alias("_from"), stays.alias("_until"))
+    halves = F.array(
+        F.struct(F.trunc("_from", "month").alias("_month"), F.col("_from"), F.least("_until", F.last_day("_from")).alias("_until")),
+        F.struct(F.trunc("_until", "month").alias("_month"), F.greatest("_from", F.trunc("_until", "month")).alias("_from"), F.col("_until")),
+    )
+    pieces = runs.select(CLIENT, "_cell", "_n", F.inline(F.array_distinct(halves)))
+    # Between two bounds of a client's pieces (32 a month at most) nothing changes.
+    month = Window.partitionBy(CLIENT, "_month")
+    bounds = F.array_sort(F.array_union(F.collect_set("_from").over(month), F.collect_set(F.date_add("_until", 1)).over(month)))
+    steps = F.transform("_bounds", lambda x, i: F.struct(x.alias("_start"), F.date_sub(F.get("_bounds", i + 1), 1).alias("_end")))
+    held = F.filter(steps, lambda x: x["_start"].between(F.col("_from"), F.col("_until")))
+    steady = (CLIENT, "_month", "_start", "_end")
+    cells = pieces.withColumn("_bounds", bounds).select(CLIENT, "_month", "_cell", "_n", F.inline(held)).groupBy(*steady, "_cell").agg(F.sum("_n").alias("_n"))
     best = F.min(F.when(F.col("_cell").isNotNull(), F.struct((-F.col("_n")).alias("least"), F.col("_cell").alias("cell")))).alias("_home")
-    months = cells.groupBy(CLIENT, EVENT_TIME).agg(best, F.sum("_n").cast("long").alias("geo_events"))
+    months = cells.groupBy(*steady).agg(best, F.sum("_n").cast("long").alias("geo_events"))
     return months.select(
-        CLIENT, EVENT_TIME, F.col("_home.cell").alias("home_cell"), (-F.col("_home.least") / F.col("geo_events")).alias("home_share"), "geo_events"
+        unpack_text(F.col(CLIENT)).alias(CLIENT),
+        F.explode(F.sequence("_start", "_end")).alias(EVENT_TIME),
+        F.col("_home.cell").alias("home_cell"),
+        (-F.col("_home.least") / F.col("geo_events")).alias("home_share"),
+        "geo_events",
     )
 
 

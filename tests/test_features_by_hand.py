@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from monthwise.operators.active_sketches import store_sketches, trailing_active_clients
-from monthwise.operators.activity import restated_features
+from monthwise.functions.transactions import pack_text, unpack_text
+from monthwise.operators.activity import home_cell_features, restated_features
 from monthwise.operators.dense import dense_daily_features
 from monthwise.operators.known_before import features_known_before
 from monthwise.operators.profiling import feature_distribution
@@ -125,3 +126,24 @@ def test_restated_days_are_made_in_passing(spark):
     days = {str(r.event_time)[5:]: tuple(r)[2:] for r in found.collect()}
     assert len(days) == 28 and days["02-02"] == days["02-28"] == (1.0, 2.0, 1.0, 4.0, 1, 1) and days["03-01"] == (None, 3.0, 0.0, 3.0, 0, 0)
     assert made_in_passing(found)
+
+
+def test_home_cells_become_days_after_all_grouping(spark):
+    seen = [("ab", "2021-01-31", "y"), ("ab", "2021-02-10", "x"), ("ab", "2021-02-10", None), ("ab", "2021-03-01", "y"), (None, "2021-02-27", None)]
+    found = home_cell_features(spark.createDataFrame([(c, day(d), cell) for c, d, cell in seen], "client_id string, event_time date, geohash_5 string"), "2021-02-09", "2021-03-02")
+    at = {(r.client_id, str(r.event_time)[5:]): tuple(r)[2:] for r in found.collect()}
+    assert len(at) == found.count() == 22 + 4
+    assert at["ab", "02-09"] == ("y", 1.0, 1)
+    assert at["ab", "02-10"] == at["ab", "02-28"] == ("x", 1 / 3, 3)
+    assert at["ab", "03-01"] == at["ab", "03-02"] == ("x", 1 / 3, 3)
+    assert at[None, "02-27"] == at[None, "03-02"] == (None, None, 1)
+    assert made_in_passing(found)
+
+
+def test_packed_texts_come_back_exactly(spark):
+    texts = ["", "0", "00", "0a1b", "0A1B", "abc", "\x01ab", " 00", "é", "fd" * 32, None]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    packed = frame.select("text", pack_text(F.col("text")).alias("packed"))
+    assert packed.where("packed is not null").select("packed").distinct().count() == len(texts) - 1
+    back = packed.select("text", unpack_text(F.col("packed")).alias("back"), F.length("packed").alias("size")).collect()
+    assert all(r.text == r.back for r in back) and {r.text: r["size"] for r in back}["fd" * 32] == 33
