@@ -26,11 +26,11 @@ def erase_clients(spark: SparkSession, store: FeatureStore, clients: DataFrame)
     noted.write.mode("append").parquet(store.erased_path())
     erased = store.erased(spark)
     others = {name: DayTable.existing(spark, store.path(name), STAGE_DAY) for name in OTHER_DATASETS}
-    tables = [(STAGING_ASSET, table) for table in store.stages(spark)] + [(name, table) for name, table in others.items() if table]
-    tables += [(asset, table) for asset, table, _ in store.feature_tables(spark)]
+    tables = [(STAGING_ASSET, table, False) for table in store.stages(spark)] + [(name, table, False) for name, table in others.items() if table]
+    tables += [(asset, table, True) for asset, table, _ in store.feature_tables(spark)]
     removed: dict[str, int] = {}
-    for name, table in tables:
-        removed[name] = removed.get(name, 0) + table.remove_matching(erased)
+    for name, table, derived in tables:
+        removed[name] = removed.get(name, 0) + table.remove_matching(erased, derived)
     # Copies that are no longer read, and totals, hold the same rows again.
     for table in (*store.streamed(spark).ever_used(), store.totals(spark)):
         if table:

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import types as T
 
+from monthwise.session import path_exists
 from monthwise.sources.tables import DayTable
 
 SCHEMA = T.StructType([T.StructField("v", T.IntegerType()), T.StructField("d", T.DateType())])
@@ -81,3 +82,28 @@ def test_replace_day_set_only_touches_listed_days(spark, scratch):
     new = spark.createDataFrame([(30, dt.date(2021, 1, 3)), (20, dt.date(2021, 1, 2))], SCHEMA)
     table.replace_day_set(new, [dt.date(2021, 1, 3), dt.date(2021, 1, 1)])
     assert _values(table) == [2, 30]
+
+
+TEXTS = T.StructType([T.StructField("client_id", T.StringType()), T.StructField("d", T.DateType())])
+
+
+def test_stored_files_are_small(spark, scratch):
+    table = DayTable(spark, f"{scratch}/t", TEXTS, "d").ensure()
+    table.append(spark.createDataFrame([("ab" * 32, dt.date(2021, 1, 1)), (None, dt.date(2021, 1, 1))], TEXTS))
+    assert table.read().inputFiles() and all(".zstd." in name for name in table.read().inputFiles())
+    assert {r.client_id for r in table.read().collect()} == {"ab" * 32, None}
+
+
+def test_texts_are_packed_before_rows_are_spread_by_day(spark, scratch):
+    table = DayTable(spark, f"{scratch}/t", TEXTS, "d").ensure()
+    plan = table._by_day(table.read())._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex" in plan.split("RebalancePartitions")[1]
+
+
+def test_removal_from_a_derived_table_writes_what_stays_once(spark, scratch):
+    table = DayTable(spark, f"{scratch}/t", TEXTS, "d").ensure()
+    days = [dt.date(2021, 1, n) for n in (1, 2, 3)]
+    table.append(spark.createDataFrame([("a", days[0]), ("b", days[0]), (None, days[0]), ("a", days[1]), ("b", days[2])], TEXTS))
+    assert table.remove_matching(spark.createDataFrame([("a",)], "client_id string"), derived=True) == 2
+    assert {tuple(r) for r in table.read().collect()} == {("b", days[0]), (None, days[0]), ("b", days[2])}
+    assert not path_exists(spark, f"{table.path}_kept")
