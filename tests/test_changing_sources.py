@@ -152,3 +152,28 @@ def test_erased_clients_leave_no_row_and_stay_out(spark, scratch):
         clients = {r.client_id for r in spark.read.option("recursiveFileLookup", True).schema("client_id string").parquet(store.path(folder)).collect()}
         assert clients == {"b", None}, folder
     assert set(store.staging(spark).read("2021-03-03", "2021-03-03").inputFiles()) == untouched
+
+
+def grouped_frames(monkeypatch) -> list[str]:
+    """Plans of the grouped rows that tables are given from now on."""
+    plans = []
+    for name in ("replace_range", "replace_day_set"):
+        def noted(table, frame, *args, write=getattr(DayTable, name), **options):
+            plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+            return write(table, frame, *args, **options)
+
+        monkeypatch.setattr(DayTable, name, noted)
+    return plans
+
+
+def packed_first(plan: str) -> bool:
+    """Whether client ids are packed before rows are grouped."""
+    return "unhex" in plan.rsplit("Aggregate", 1)[1]
+
+
+def test_day_totals_group_packed_clients(spark, scratch, monkeypatch):
+    store = store_of(scratch, day_totals=True)
+    plans = grouped_frames(monkeypatch)
+    pipeline.ingest(spark, rows(spark, ("ab", at(1, 5), 1.0, 1), (None, at(1, 5), 2.0, 1)), store, START, END)
+    assert packed_first(plans[-1])
+    assert {(r.client_id, r.sum_amount) for r in store.totals(spark).read().collect()} == {("ab", 1.0), (None, 2.0)}
