@@ -177,3 +177,12 @@ def test_day_totals_group_packed_clients(spark, scratch, monkeypatch):
     pipeline.ingest(spark, rows(spark, ("ab", at(1, 5), 1.0, 1), (None, at(1, 5), 2.0, 1)), store, START, END)
     assert packed_first(plans[-1])
     assert {(r.client_id, r.sum_amount) for r in store.totals(spark).read().collect()} == {("ab", 1.0), (None, 2.0)}
+
+
+def test_recomputed_features_group_packed_clients(spark, scratch, monkeypatch):
+    store = store_of(scratch)
+    pipeline.run_backfill(spark, rows(spark, ("ab", at(1, 5), 1.0, 1), (None, at(1, 5), 2.0, 1)), store, START, END)
+    plans = grouped_frames(monkeypatch)
+    recovery.late_file_recompute(spark, rows(spark, ("ab", at(1, 4), 4.0, 1)), store, START, END, delivery="late")
+    assert packed_first(plans[-1])
+    assert {(r.client_id, r.event_time.day, r.sum_amount) for r in store.features(spark).read().collect()} == {("ab", 4, 4.0), ("ab", 5, 5.0), (None, 5, 2.0)}
