@@ -186,3 +186,25 @@ def test_recomputed_features_group_packed_clients(spark, scratch, monkeypatch):
     recovery.late_file_recompute(spark, rows(spark, ("ab", at(1, 4), 4.0, 1)), store, START, END, delivery="late")
     assert packed_first(plans[-1])
     assert {(r.client_id, r.event_time.day, r.sum_amount) for r in store.features(spark).read().collect()} == {("ab", 4, 4.0), ("ab", 5, 5.0), (None, 5, 2.0)}
+
+
+def shuffles_of_writes(monkeypatch) -> list[int]:
+    """Number of shuffles that each frame takes which is written to a table from now on."""
+    found = []
+    for name in ("replace_range", "replace_day_set"):
+        def noted(table, frame, *args, write=getattr(DayTable, name), **options):
+            found.append(frame._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+            return write(table, frame, *args, **options)
+
+        monkeypatch.setattr(DayTable, name, noted)
+    return found
+
+
+def test_late_rows_refresh_both_feature_tables_in_two_shuffles_each(spark, scratch, monkeypatch):
+    store = store_of(scratch, by_type=True)
+    pipeline.run_backfill(spark, rows(spark, ("ab", at(1, 5), 1.0, 1), (None, at(1, 5), 2.0, 1)), store, START, END)
+    shuffles = shuffles_of_writes(monkeypatch)
+    recovery.late_file_recompute(spark, rows(spark, ("ab", at(1, 4), 4.0, 2), (None, at(1, 5), None, 1)), store, START, END, delivery="late")
+    assert shuffles[-2:] == [2, 2]
+    found = {(r.client_id, r.event_type, r.event_time.day, r.avg_amount, r.txn_count) for r in store.features_by_type(spark).read().collect()}
+    assert found == {("ab", "1", 5, 1.0, 1), ("ab", "2", 4, 4.0, 1), (None, "1", 5, 2.0, 2)}
