@@ -101,6 +101,11 @@ def test_daily_partials_bound_hot_clients(spark):
     assert {(r.sum_amount, r.txn_count) for r in out.distinct().collect()} == {(5000.0, 5000)}
 
 
+def test_dense_features_by_type_take_one_shuffle(raw):
+    out = dense.dense_daily_features(normalize_transactions(raw), "2021-01-01", "2021-05-31", keys=("client_id", "event_type"))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_daily_means(raw):
     rows = normalize_transactions(raw)
     means = {(r.client_id, r.event_time): r.mean_amount for r in daily.daily_mean_amount(rows).collect()}
