@@ -208,3 +208,13 @@ def test_late_rows_refresh_both_feature_tables_in_two_shuffles_each(spark, scrat
     assert shuffles[-2:] == [2, 2]
     found = {(r.client_id, r.event_type, r.event_time.day, r.avg_amount, r.txn_count) for r in store.features_by_type(spark).read().collect()}
     assert found == {("ab", "1", 5, 1.0, 1), ("ab", "2", 4, 4.0, 1), (None, "1", 5, 2.0, 2)}
+
+
+def test_daily_runs_add_up_stored_totals_in_one_shuffle(spark, scratch, monkeypatch):
+    store, source = store_of(scratch, by_type=True, day_totals=True), rows(spark, ("ab", at(1, 4), 4.0, 2), ("ab", at(1, 5), 1.0, 1), (None, at(1, 5), None, 1))
+    pipeline.run_backfill(spark, source, store, START, at(1, 4).date())
+    shuffles = shuffles_of_writes(monkeypatch)
+    pipeline.run_daily(spark, source, store, at(1, 5).date())
+    # One to add up each client's totals, one to spread the features for writing.
+    assert shuffles[-2:] == [2, 2]
+    assert {(r.client_id, r.event_time.day, r.sum_amount, r.txn_count) for r in store.features(spark).read().collect()} == {("ab", 4, 4.0, 1), ("ab", 5, 5.0, 2), (None, 5, 0.0, 1)}
