@@ -218,3 +218,12 @@ def test_daily_runs_add_up_stored_totals_in_one_shuffle(spark, scratch, monkeypa
     # One to add up each client's totals, one to spread the features for writing.
     assert shuffles[-2:] == [2, 2]
     assert {(r.client_id, r.event_time.day, r.sum_amount, r.txn_count) for r in store.features(spark).read().collect()} == {("ab", 4, 4.0, 1), ("ab", 5, 5.0, 2), (None, 5, 0.0, 1)}
+
+
+def test_clients_features_of_late_rows_take_two_shuffles(spark, scratch, monkeypatch):
+    store = store_of(scratch)
+    pipeline.run_backfill(spark, rows(spark, ("ab", at(1, 5), 1.0, 1)), store, START, END)
+    shuffles = shuffles_of_writes(monkeypatch)
+    recovery.late_file_recompute(spark, rows(spark, ("ab", at(1, 5), 4.0, 1), ("cd", at(1, 5), 3.0, None)), store, START, END, delivery="late")
+    assert shuffles[-1] == 2
+    assert sorted((r.client_id, r.sum_amount, r.txn_count) for r in store.features(spark).read().collect()) == [("ab", 5.0, 2), ("ab", 5.0, 2), ("cd", 3.0, 0)]
